@@ -71,3 +71,25 @@ def score_predict_calls_stream(spark: SparkSession, root: str, model_name: str =
     sink = fresh_sink(spark, "request_replies")
     jobs.request_scoring_stream(spark, root, sink, bundle, glob="predict_calls.parquet", available_now=True).awaitTermination()
     return read_committed(spark, sink.location)
+
+
+def user_history_stream(spark: SparkSession, root: str, delay: str = "6 hours") -> DataFrame:
+    """History features of every transaction whose history is final after streaming the topic.
+
+    A transaction is emitted once the watermark (latest event time minus
+    ``delay``) passes it; rows later than the delay are dropped.
+    """
+    sink = fresh_sink(spark, "user_history")
+    jobs.history_scoring_stream(spark, topic_table(root, "txn_messages"), sink, None, delay=delay,
+                                available_now=True, score=False).awaitTermination()
+    return read_committed(spark, sink.location)
+
+
+def txn_scoring_with_history_stream(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME,
+                                    delay: str = "6 hours") -> DataFrame:
+    """Transactions scored on the stream with real per-user history and the latest bundle."""
+    bundle = latest_bundle(spark, root, model_name)
+    sink = fresh_sink(spark, "history_scores")
+    jobs.history_scoring_stream(spark, topic_table(root, "txn_messages"), sink, bundle, delay=delay,
+                                available_now=True).awaitTermination()
+    return read_committed(spark, sink.location)

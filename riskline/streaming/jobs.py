@@ -227,3 +227,48 @@ def request_scoring_stream(
     )
     ensure_table(spark, sink.name, schema, sink.location, sink.provider)
     return _start(scored, sink, trigger, available_now)
+
+
+def history_scoring_stream(
+    spark: SparkSession,
+    source: Topic,
+    sink: Sink,
+    bundle: Bundle | None,
+    delay: str = "6 hours",
+    mode: str = "final",
+    trigger: str | None = DEFAULT_TRIGGER,
+    available_now: bool = False,
+    score: bool = True,
+) -> StreamingQuery:
+    """Stream per-user history features, and optionally scores, into a table.
+
+    Features are the amount, UTC hour and weekday of the event time and the
+    user's real last-hour count and 24-hour average. The model scores when the
+    bundle is complete and no feature is missing; otherwise the amount rule.
+    """
+    from riskline.streaming.history import user_history_stream
+
+    decoded = decode_transactions(read_topic_stream(spark, source), keep=())
+    hist = user_history_stream(decoded, delay, mode)
+    cols = ["transaction_id", "user_id", "timestamp", "tx_per_user_last_1h", "avg_amount_last_24h"]
+    if score:
+        ts = F.col("timestamp")
+        feats = with_derived_features(hist.withColumn("hour", hour_of_day(ts)).withColumn("day_of_week", day_of_week(ts)))
+        use_model = bundle is not None and bundle.complete
+        if use_model:
+            feats = with_model_parts(spark, feats, bundle)
+            missing = F.lit(False)
+            for f in FEATURES:
+                missing = missing | is_missing(F.col(f).cast("double"))
+            rf, raw = F.when(~missing, F.col("_rf")), F.when(~missing, F.col("_raw"))
+        else:
+            rf = raw = F.lit(None).cast("double")
+        out = feats.withColumn("ai_risk_score", stored_score(rf, raw, F.col("amount"), use_model)).withColumn(
+            "ml_is_anomaly", flag(F.col("ai_risk_score"))
+        )
+        cols = cols + ["ai_risk_score", "ml_is_anomaly"]
+    else:
+        out = hist
+    result = out.select(*cols)
+    ensure_table(spark, sink.name, result.schema, sink.location, sink.provider)
+    return _start(result, sink, trigger, available_now)
