@@ -34,74 +34,82 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column, Column]:
-    """(present, explicit null, coerced value or null) of one request key."""
-    x = F.try_variant_get(v, f"$.{name}", "variant")
-    typ = F.schema_of_variant(x)
-    numeric = typ.isin(*NUMERIC_TYPES) | typ.startswith("DECIMAL")
-    text = F.try_variant_get(x, "$", "string")
-    is_text = typ == "STRING"
-    if name in DOUBLE_FIELDS:
-        from_number = F.try_variant_get(x, "$", "double")
-        from_text = F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
-        value = F.when(numeric, from_number).when(is_text, from_text)
-        value = F.when(_finite(value), value)
-    else:
-        number = F.try_variant_get(x, "$", "double")
-        from_number = F.when(_finite(number), number.try_cast("int"))
-        from_text = F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("int"))
-        value = F.when(numeric, from_number).when(is_text, from_text)
-    return x.isNotNull(), F.coalesce(F.is_variant_null(x), F.lit(False)), value
-
-
-def parse_request(text: Column, empty_is_error: bool = True) -> Column:
-    """Struct of the five typed features and ``cause`` ('ok' or why it is rejected)."""
-    v = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
-    is_object = v.isNotNull() & keys.isNotNull()
-    present, nulls, values, bad = {}, [], {}, []
-    for name in REQUEST_FIELDS:
-        p, is_null, val = _field(v, name)
-        present[name] = p
-        values[name] = val
-        nulls.append(is_null)
-        bad.append(p & ~is_null & val.isNull())
+def parse_requests(df: DataFrame, text: str, empty_is_error: bool = True, keep: list[str] | tuple = ()) -> DataFrame:
+    """``keep`` columns, the five typed features and ``cause`` ('ok' or why rejected).
+
+    Built as a few successive projections so that each key's value is
+    extracted once per row, however often later expressions refer to it.
+    """
+    keep = list(keep)
+    parsed = df.select(*keep, F.try_parse_json(F.col(text)).alias("_v"), F.json_object_keys(F.col(text)).alias("_keys"))
+    fields = parsed.select(
+        *keep, "_v", "_keys", *[F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_x_{n}") for n in REQUEST_FIELDS]
+    )
+    typed = fields.select(
+        *keep, "_v", "_keys",
+        *[c for n in REQUEST_FIELDS for c in (
+            F.col(f"_x_{n}").isNotNull().alias(f"_p_{n}"),
+            F.coalesce(F.is_variant_null(F.col(f"_x_{n}")), F.lit(False)).alias(f"_n_{n}"),
+            F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_t_{n}"),
+            F.try_variant_get(F.col(f"_x_{n}"), "$", "string").alias(f"_s_{n}"),
+            F.try_variant_get(F.col(f"_x_{n}"), "$", "double").alias(f"_d_{n}"),
+        )],
+    )
+
+    def value(n: str) -> Column:
+        typ, txt, num = F.col(f"_t_{n}"), F.col(f"_s_{n}"), F.col(f"_d_{n}")
+        numeric = typ.isin(*NUMERIC_TYPES) | typ.startswith("DECIMAL")
+        if n in DOUBLE_FIELDS:
+            v = F.when(numeric, num).when(typ == "STRING", F.when(txt.rlike(NUMBER_TEXT), F.trim(txt).try_cast("double")))
+            return F.when(_finite(v), v)
+        from_number = F.when(_finite(num), num.try_cast("int"))
+        from_text = F.when(txt.rlike(INTEGER_TEXT), F.trim(txt).try_cast("int"))
+        return F.when(numeric, from_number).when(typ == "STRING", from_text)
+
+    values = typed.select(
+        *keep, "_v", "_keys",
+        *[F.col(f"_p_{n}") for n in REQUEST_FIELDS],
+        *[F.col(f"_n_{n}") for n in REQUEST_FIELDS],
+        *[value(n).alias(f"_val_{n}") for n in REQUEST_FIELDS],
+    )
+    present = {n: F.col(f"_p_{n}") for n in REQUEST_FIELDS}
+    filled = {}
+    for n in ["amount", "hour", "day_of_week", "tx_per_user_last_1h"]:
+        default = F.lit(REQUEST_DEFAULTS[n]).cast("double" if n in DOUBLE_FIELDS else "int")
+        filled[n] = F.when(present[n], F.col(f"_val_{n}")).otherwise(default).alias(n)
     any_null = F.lit(False)
-    for c in nulls:
-        any_null = any_null | c
     any_bad = F.lit(False)
-    for c in bad:
-        any_bad = any_bad | c
-    typed = {}
-    for name in ["amount", "hour", "day_of_week", "tx_per_user_last_1h"]:
-        default = F.lit(REQUEST_DEFAULTS[name]).cast("double" if name in DOUBLE_FIELDS else "int")
-        typed[name] = F.when(present[name], values[name]).otherwise(default)
-    typed["avg_amount_last_24h"] = F.when(present["avg_amount_last_24h"], values["avg_amount_last_24h"]).otherwise(typed["amount"])
-    cause = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_object"))
+    for n in REQUEST_FIELDS:
+        any_null = any_null | F.col(f"_n_{n}")
+        any_bad = any_bad | (present[n] & ~F.col(f"_n_{n}") & F.col(f"_val_{n}").isNull())
+    staged = values.select(
+        *keep,
+        *filled.values(),
+        F.when(present["avg_amount_last_24h"], F.col("_val_avg_amount_last_24h")).alias("_avg_given"),
+        (F.col("_v").isNotNull() & F.col("_keys").isNotNull()).alias("_object"),
+        F.size(F.col("_keys")).alias("_n_keys"),
+        any_null.alias("_any_null"),
+        any_bad.alias("_any_bad"),
+        present["avg_amount_last_24h"].alias("_avg_present"),
+    ).withColumn("avg_amount_last_24h", F.when(F.col("_avg_present"), F.col("_avg_given")).otherwise(F.col("amount")))
+    cause = F.when(~F.col("_object"), F.lit("not_object"))
     if empty_is_error:
-        cause = cause.when(F.size(keys) == 0, F.lit("empty"))
+        cause = cause.when(F.col("_n_keys") == 0, F.lit("empty"))
     cause = (
-        cause.when(any_null, F.lit("null_value"))
-        .when(any_bad, F.lit("bad_value"))
-        .when(typed["avg_amount_last_24h"] == -1, F.lit("negative_one_average"))
+        cause.when(F.col("_any_null"), F.lit("null_value"))
+        .when(F.col("_any_bad"), F.lit("bad_value"))
+        .when(F.col("avg_amount_last_24h") == -1, F.lit("negative_one_average"))
         .otherwise(F.lit("ok"))
     )
-    ok = cause == "ok"
-    return F.struct(
-        *[F.when(ok, typed[n]).alias(n) for n in REQUEST_FIELDS],
-        cause.alias("cause"),
-    )
+    with_cause = staged.select(*keep, *REQUEST_FIELDS, cause.alias("cause"))
+    ok = F.col("cause") == "ok"
+    return with_cause.select(*keep, *[F.when(ok, F.col(n)).alias(n) for n in REQUEST_FIELDS], "cause")
 
 
 def normalize_requests(df: DataFrame, body: str = "body", empty_is_error: bool = True, keep=("call_id",)) -> DataFrame:
     """Typed request features, ``is_valid`` and ``cause`` per row; nulls when invalid."""
-    parsed = df.select(*keep, parse_request(F.col(body), empty_is_error).alias("_r"))
-    return parsed.select(
-        *keep,
-        *[F.col("_r." + n).alias(n) for n in REQUEST_FIELDS],
-        (F.col("_r.cause") == "ok").alias("is_valid"),
-        F.col("_r.cause").alias("cause"),
-    )
+    parsed = parse_requests(df, body, empty_is_error, keep)
+    return parsed.select(*keep, *REQUEST_FIELDS, (F.col("cause") == "ok").alias("is_valid"), "cause")
 
 
 def explode_instances(calls: DataFrame, body: str = "body", keep=("call_id",)) -> DataFrame:

@@ -66,9 +66,7 @@ def score_instances(spark: SparkSession, calls: DataFrame, bundle: Bundle) -> Da
     alone; a rejected call gives one row with null position and an error.
     """
     inst = ops.explode_instances(calls)
-    norm = inst.select(
-        "call_id", "position", "is_error", ops.parse_request(F.col("instance"), empty_is_error=False).alias("_r")
-    ).select("call_id", "position", "is_error", *[F.col("_r." + n).alias(n) for n in REQUEST_FIELDS], F.col("_r.cause").alias("cause"))
+    norm = ops.parse_requests(inst, "instance", empty_is_error=False, keep=("call_id", "position", "is_error"))
     if bundle.complete:
         scored = with_model_parts(spark, with_derived_features(norm), bundle)
         preds = prediction_columns(F.col("_rf"), F.col("_raw"))
