@@ -43,6 +43,7 @@ def user_history(
     """
     clean = ~is_missing(F.col("amount"))
     amount_dec = F.when(clean, F.col("amount").try_cast(AMOUNT_DECIMAL))
+    payload = F.struct(*[F.col(c) for c in txns.columns])
     data = txns.select(
         F.col(key).alias("_k"),
         F.col(row_id).alias("_id"),
@@ -51,16 +52,20 @@ def user_history(
         F.lit(1).cast("long").alias("_n"),
         F.when(amount_dec.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_c"),
         F.coalesce(amount_dec, F.lit(0).cast(AMOUNT_DECIMAL)).alias("_s"),
+        payload.alias("_row"),
     )
-    zero = [F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_c"), F.lit(0).cast(AMOUNT_DECIMAL).alias("_s")]
+    zero = [F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_c"), F.lit(0).cast(AMOUNT_DECIMAL).alias("_s"),
+            F.lit(None).cast(payload_type(txns)).alias("_row")]
     q_count = data.select("_k", "_id", (F.col("_t") - F.lit(count_window_ms)).alias("_t"), F.lit(1).alias("_role"), *zero)
     q_avg = data.select("_k", "_id", (F.col("_t") - F.lit(avg_window_ms + 1)).alias("_t"), F.lit(2).alias("_role"), *zero)
     events = data.unionByName(q_count).unionByName(q_avg).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_ms)))
 
+    # Running totals inside each (user, bucket): all rows up to this time, and
+    # (for a transaction's own time) strictly before it.
     upto = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     local = events.select(
-        "_k", "_b", "_id", "_role",
+        "_k", "_b", "_id", "_role", "_t", "_row",
         F.sum("_n").over(upto).alias("_n_le"),
         F.sum("_c").over(upto).alias("_c_le"),
         F.sum("_s").over(upto).alias("_s_le"),
@@ -68,7 +73,12 @@ def user_history(
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_lt"),
     )
 
-    totals = events.groupBy("_k", "_b").agg(F.sum("_n").alias("_tn"), F.sum("_c").alias("_tc"), F.sum("_s").alias("_ts"))
+    # Bucket totals are the running totals at each bucket's last time; the
+    # output above is already partitioned by (user, bucket), so this grouping
+    # needs no new shuffle. Their running sum over buckets is each bucket's offset.
+    totals = local.groupBy("_k", "_b").agg(
+        F.max_by("_n_le", "_t").alias("_tn"), F.max_by("_c_le", "_t").alias("_tc"), F.max_by("_s_le", "_t").alias("_ts")
+    )
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_k", "_b",
@@ -82,12 +92,19 @@ def user_history(
     c_lt, s_lt = F.col("_oc") + F.col("_c_lt"), F.col("_os") + F.col("_s_lt")
     role = F.col("_role")
     per_row = points.groupBy("_id").agg(
+        F.max(F.when(role == 0, F.col("_row"))).alias("_row"),
         (F.sum(F.when(role == 0, n_le)) - F.sum(F.when(role == 1, n_le))).alias("tx_per_user_last_1h"),
         (F.sum(F.when(role == 0, c_lt)) - F.sum(F.when(role == 2, c_le))).alias("_hist_c"),
         (F.sum(F.when(role == 0, s_lt)) - F.sum(F.when(role == 2, s_le))).alias("_hist_s"),
     )
-    joined = txns.join(per_row, txns[row_id] == per_row["_id"]).drop("_id")
-    avg = F.when(F.col("_hist_c") > 0, F.col("_hist_s").cast("double") / F.col("_hist_c")).otherwise(F.col("amount"))
-    return joined.withColumn("avg_amount_last_24h", avg).withColumn(
-        "tx_per_user_last_1h", F.col("tx_per_user_last_1h").cast("bigint")
-    ).drop("_hist_c", "_hist_s")
+    avg = F.when(F.col("_hist_c") > 0, F.col("_hist_s").cast("double") / F.col("_hist_c")).otherwise(F.col("_row.amount"))
+    return per_row.select(
+        *[F.col("_row." + c).alias(c) for c in txns.columns],
+        F.col("tx_per_user_last_1h").cast("bigint").alias("tx_per_user_last_1h"),
+        avg.alias("avg_amount_last_24h"),
+    )
+
+
+def payload_type(df: DataFrame) -> str:
+    """DDL of a struct holding every column of ``df``."""
+    return df.schema.simpleString()
