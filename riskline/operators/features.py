@@ -35,25 +35,20 @@ def training_input_checks(rows: DataFrame) -> DataFrame:
         | (F.col("tx_per_user_last_1h") < 0)
         | (F.col("amount") < 0)
     )
-    totals = rows.agg(
-        F.count("*").alias("rows"),
-        F.count_if(any_null).alias("null_feature_rows"),
-        F.count_if(bad_avg).alias("bad_average_rows"),
-        F.count_if(usable).alias("usable_rows"),
-        F.count_if(usable & (F.col("is_fraud") == 1)).alias("frauds"),
-        F.count_if(usable & out_of_range).alias("out_of_range_rows"),
-    )
-    # Distinct whole rows: a grouped count, combined map-side, never one task.
-    distinct = rows.groupBy(*rows.columns).count().agg(F.count("*").alias("distinct_rows"))
-    joined = totals.withColumn("_one", F.lit(1)).join(distinct.withColumn("_one", F.lit(1)), "_one")
-    return joined.select(
-        "rows",
-        "null_feature_rows",
-        "bad_average_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-        "usable_rows",
-        "frauds",
-        "out_of_range_rows",
+    # Identical rows are grouped first (a map-side-combined count), so one pass
+    # over the groups gives every count, weighted by copies, and the number
+    # of distinct rows.
+    grouped = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = F.col("_copies")
+    weighted = lambda cond: F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("bigint")
+    return grouped.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("rows"),
+        weighted(any_null).alias("null_feature_rows"),
+        weighted(bad_avg).alias("bad_average_rows"),
+        (F.coalesce(F.sum(copies), F.lit(0)) - F.count("*")).cast("bigint").alias("repeated_rows"),
+        weighted(usable).alias("usable_rows"),
+        weighted(usable & (F.col("is_fraud") == 1)).alias("frauds"),
+        weighted(usable & out_of_range).alias("out_of_range_rows"),
     )
 
 

@@ -282,8 +282,3 @@ def load_latest_bundle(spark: SparkSession, registry: DataFrame, nodes: DataFram
         return Bundle(model_name, None, None, None, None, None, None)
     row = latest[0]
     return load_run(spark, nodes, scaler, row["run_id"], model_name, row["version"])
-
-
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row, as a broadcast join."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")

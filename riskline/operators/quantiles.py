@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.operators.model import attach_one_row
 from riskline.operators.prefix import running_sums_before
 
 
@@ -21,13 +20,14 @@ def exact_quantile(values: DataFrame, col: str, q: float, lo: float, hi: float)
 
     Values collapse to distinct values with counts; a bucket-parallel running
     count then locates the two order statistics around the position. ``lo`` and
-    ``hi`` only spread the buckets; values outside them stay exact.
+    ``hi`` only spread the buckets; values outside them stay exact. ``values``
+    is read twice (the count, then the ranking), so pass a stored table.
     """
     v = F.col(col)
     distinct = values.where(v.isNotNull() & ~F.isnan(v)).groupBy(v.alias("_v")).agg(F.count("*").alias("_c"))
     ranked = running_sums_before(distinct, value_bucket(F.col("_v"), lo, hi), [F.col("_v")], {"_c": F.col("_c")})
-    n = distinct.agg(F.sum("_c").alias("n"))
-    ranked = attach_one_row(ranked, n)
+    n = values.where(v.isNotNull() & ~F.isnan(v)).count()
+    ranked = ranked.withColumn("n", F.lit(n).cast("long"))
     pos = F.lit(q) * (F.col("n") - 1)
     lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
     covers = lambda r: (F.col("_c_before") <= r) & (r < F.col("_c_before") + F.col("_c"))

@@ -13,6 +13,7 @@ from riskline.operators.features import model_features
 from riskline.operators.quantiles import exact_quantile
 from riskline.operators.scoring import model_risk, prediction_columns, with_model_parts
 from riskline.plans.training import _rows
+from riskline.session import materialize
 from riskline.sources.tables import read_table
 
 
@@ -77,7 +78,7 @@ def isolation_raw_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def contamination_cutoff(spark: SparkSession, root: str, contamination: float = CONTAMINATION) -> DataFrame:
     """The raw isolation score below which the most anomalous 5% of rows fall."""
-    raw = _scored_rows(spark, root).select(F.col("_raw").alias("raw"))
+    raw = materialize(_scored_rows(spark, root).select(F.col("_raw").alias("raw")), "raw-scores")
     q = exact_quantile(raw, "raw", contamination, -1.0, 0.0)
     return q.select(F.col("quantile").alias("cutoff"), F.col("n").alias("rows"))
 
@@ -93,14 +94,12 @@ def approx_contamination_cutoff(spark: SparkSession, root: str, contamination: f
 
 def minmax_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Raw scores rescaled to [0, 1] by the set's minimum and maximum (1 = most anomalous)."""
-    rows = _scored_rows(spark, root).select("row_id", F.col("_raw").alias("raw"))
-    bounds = rows.agg(F.min("raw").alias("lo"), F.max("raw").alias("hi"))
-    joined = m.attach_one_row(rows, bounds)
-    spread = F.col("hi") - F.col("lo")
-    anomaly = F.when(F.col("raw").isNull() | (spread == 0), F.lit(None).cast("double")).otherwise(
-        F.lit(1.0) - (F.col("raw") - F.col("lo")) / spread
-    )
-    return joined.select("row_id", anomaly.alias("anomaly"))
+    rows = materialize(_scored_rows(spark, root).select("row_id", F.col("_raw").alias("raw")), "raw-scores")
+    lo, hi = rows.agg(F.min("raw"), F.max("raw")).first()
+    if lo is None or hi == lo:
+        return rows.select("row_id", F.lit(None).cast("double").alias("anomaly"))
+    anomaly = F.lit(1.0) - (F.col("raw") - F.lit(lo)) / F.lit(hi - lo)
+    return rows.select("row_id", anomaly.alias("anomaly"))
 
 
 def apply_latest_scaler(spark: SparkSession, root: str) -> DataFrame:

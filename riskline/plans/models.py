@@ -24,7 +24,7 @@ from riskline.config import (
 from riskline.operators import forests, registry
 from riskline.operators.features import model_features, usable_rows
 from riskline.operators.metrics import binary_f1
-from riskline.operators.model import attach_one_row, load_run
+from riskline.operators.model import load_run
 from riskline.operators.scoring import with_model_parts
 from riskline.operators.training import balanced_weights, fit_scaler, stratified_split
 from riskline.plans.training import INPUT_COLUMNS
@@ -131,14 +131,17 @@ def train_pipeline(
     nodes = spark.read.parquet(staged)
     bundle = load_run(spark, nodes, prep.scaler, run_id)
     scored = with_model_parts(spark, prep.test, bundle)
-    f1 = binary_f1(scored, F.col("is_fraud") == 1, F.col("_rf") > 0.5).select("f1")
+    f1 = binary_f1(scored, F.col("is_fraud") == 1, F.col("_rf") > 0.5).first()["f1"]
     split = spark.read.parquet(f"{run_dir}/split")
     sizes = split.agg(
         F.count_if(F.col("split") == "train").alias("train_size"),
         F.count_if(F.col("split") == "test").alias("test_size"),
         F.avg(F.col("is_fraud").cast("double")).alias("fraud_ratio"),
+    ).first()
+    metrics = spark.createDataFrame(
+        [(sizes["train_size"], sizes["test_size"], len(FEATURES), sizes["fraud_ratio"], f1)],
+        "train_size bigint, test_size bigint, n_features int, fraud_ratio double, f1 double",
     )
-    metrics = attach_one_row(sizes, f1).select("train_size", "test_size", F.lit(len(FEATURES)).alias("n_features"), "fraud_ratio", "f1")
     params = {
         "rf_trees": rf_trees, "rf_max_depth": RF_MAX_DEPTH, "rf_features_per_split": RF_FEATURES_PER_SPLIT,
         "if_trees": if_trees, "if_max_samples": IF_MAX_SAMPLES, "seed": SEED, "test_size": TEST_SIZE,

@@ -37,3 +37,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared scratch root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_root(spark))
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table below the scratch root and read it back.
+
+    Used where a result feeds several passes: the passes read the written
+    table instead of recomputing its lineage, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

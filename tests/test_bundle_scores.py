@@ -76,3 +76,22 @@ def test_bundle_scores_match_recursive_walk(spark, data_root, folder):
         if r["risk_score"] is not None:
             assert 0.0 <= r["risk_score"] <= 1.0
             assert r["is_anomaly"] == (r["risk_score"] >= 0.5)
+
+
+def test_cutoffs_and_minmax(spark, sf001):
+    import numpy as np
+
+    raw = np.array([r[0] for r in bundle.isolation_raw_scores(spark, sf001).collect() if r[0] is not None])
+    exact = bundle.contamination_cutoff(spark, sf001).first()
+    assert exact["rows"] == len(raw)
+    assert exact["cutoff"] == pytest.approx(float(np.percentile(raw, 5)), abs=1e-15)
+    approx = bundle.approx_contamination_cutoff(spark, sf001).first()
+    rank = int((raw < approx["cutoff"]).sum())
+    assert approx["rows"] == len(raw) and abs(rank - 0.05 * len(raw)) <= 0.01 * len(raw) + 1
+    lo, hi = raw.min(), raw.max()
+    got = {r["row_id"]: r["anomaly"] for r in bundle.minmax_anomaly_scores(spark, sf001).collect()}
+    for r in bundle.isolation_raw_scores(spark, sf001).collect():
+        if r["raw_score"] is None:
+            assert got[r["row_id"]] is None
+        else:
+            assert got[r["row_id"]] == pytest.approx(1 - (r["raw_score"] - lo) / (hi - lo), abs=1e-12)
