@@ -81,7 +81,7 @@ def test_bundle_scores_match_recursive_walk(spark, data_root, folder):
 def test_cutoffs_and_minmax(spark, sf001):
     import numpy as np
 
-    raw = np.array([r[0] for r in bundle.isolation_raw_scores(spark, sf001).collect() if r[0] is not None])
+    raw = np.array([r["raw_score"] for r in bundle.isolation_raw_scores(spark, sf001).collect() if r["raw_score"] is not None])
     exact = bundle.contamination_cutoff(spark, sf001).first()
     assert exact["rows"] == len(raw)
     assert exact["cutoff"] == pytest.approx(float(np.percentile(raw, 5)), abs=1e-15)
