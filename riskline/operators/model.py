@@ -85,7 +85,14 @@ def forest_from_nodes(nodes: pd.DataFrame) -> Forest:
     value = np.full(shape, np.nan, dtype=np.float64)
     t = nodes["tree_id"].map(tree_pos).to_numpy()
     n = nodes["node_id"].to_numpy().astype(np.int64)
-    is_split = nodes["left_child"].notna().to_numpy() & nodes["right_child"].notna().to_numpy() & nodes["feature"].notna().to_numpy()
+    # A node routes rows only when both children, the feature and the
+    # threshold are all present; any other node is a leaf.
+    is_split = (
+        nodes["left_child"].notna().to_numpy()
+        & nodes["right_child"].notna().to_numpy()
+        & nodes["feature"].notna().to_numpy()
+        & nodes["threshold"].notna().to_numpy()
+    )
     left[t[is_split], n[is_split]] = nodes["left_child"].to_numpy()[is_split].astype(np.int32)
     right[t[is_split], n[is_split]] = nodes["right_child"].to_numpy()[is_split].astype(np.int32)
     feature[t[is_split], n[is_split]] = nodes["feature"].to_numpy()[is_split].astype(np.int32)
@@ -137,10 +144,19 @@ def walk(forest: Forest, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def forest_probability(forest: Forest, z: np.ndarray) -> np.ndarray:
-    """Mean over trees of the class-1 fraction of the reached leaf."""
+    """Mean over trees of the class-1 fraction of the reached leaf.
+
+    Leaves without a stored fraction are left out of the mean; a row whose
+    leaves all lack one gets NaN.
+    """
     idx, _ = walk(forest, z)
     tree = np.broadcast_to(np.arange(forest.trees), idx.shape)
-    return forest.value[tree, idx].mean(axis=1)
+    values = forest.value[tree, idx]
+    known = ~np.isnan(values)
+    counts = known.sum(axis=1)
+    sums = np.where(known, values, 0.0).sum(axis=1)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
 
 
 def isolation_raw(forest: Forest, z: np.ndarray) -> np.ndarray:
@@ -246,11 +262,12 @@ def load_run(spark: SparkSession, nodes: DataFrame, scaler: DataFrame, run_id: s
     """Load one run's scaler and forests; a part that is missing stays None."""
     if run_id is None:
         return Bundle(model_name, version, None, None, None, None, None)
-    mine = nodes.where(F.col("run_id") == run_id).dropDuplicates(["forest", "tree_id", "node_id"])
-    count = mine.count()
-    if count > MAX_BUNDLE_NODES:
-        raise ValueError(f"run {run_id} has {count} tree nodes, more than {MAX_BUNDLE_NODES} can be broadcast")
-    pdf = mine.toPandas()
+    # One bounded collect: copies of a node are dropped on the driver, and a
+    # run larger than the broadcast limit is refused before it is pulled whole.
+    pdf = nodes.where(F.col("run_id") == run_id).limit(2 * MAX_BUNDLE_NODES + 1).toPandas()
+    pdf = pdf.drop_duplicates(["forest", "tree_id", "node_id"])
+    if len(pdf) > MAX_BUNDLE_NODES:
+        raise ValueError(f"run {run_id} has more than {MAX_BUNDLE_NODES} tree nodes to broadcast")
     forest = isolation = None
     if (pdf["forest"] == RANDOM_FOREST).any():
         forest = forest_from_nodes(pdf[pdf["forest"] == RANDOM_FOREST])
@@ -267,6 +284,8 @@ def load_run(spark: SparkSession, nodes: DataFrame, scaler: DataFrame, run_id: s
         by_pos = {r["position"]: r for r in rows}
         mean = np.array([by_pos[i]["mean"] for i in range(len(FEATURES))], dtype=np.float64)
         scale = np.array([by_pos[i]["scale"] for i in range(len(FEATURES))], dtype=np.float64)
+        # A constant feature is stored with scale 1; read a stored 0 the same way.
+        scale = np.where(scale == 0, 1.0, scale)
     return Bundle(model_name, version, run_id, mean, scale, forest, isolation)
 
 

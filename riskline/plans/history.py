@@ -19,7 +19,7 @@ from riskline.sources.tables import read_table
 
 def history_input(spark: SparkSession, root: str) -> DataFrame:
     """Decoded transactions, one per id (earliest copy), with a user and an event time."""
-    decoded = decode_transactions(read_table(spark, root, "txn_messages"))
+    decoded = decode_transactions(read_table(spark, root, "txn_messages", spread=True))
     first = keep_first(decoded, "transaction_id")
     return first.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
 

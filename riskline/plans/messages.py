@@ -18,11 +18,11 @@ TRANSACTION_FIELDS = ["transaction_id", "user_id", "amount", "timestamp", "is_fr
 
 
 def _txns(spark: SparkSession, root: str, keep=("msg_offset",)) -> DataFrame:
-    return decode_transactions(read_table(spark, root, "txn_messages"), keep)
+    return decode_transactions(read_table(spark, root, "txn_messages", spread=True), keep)
 
 
 def _pays(spark: SparkSession, root: str, keep=("msg_offset",)) -> DataFrame:
-    return decode_payments(read_table(spark, root, "pay_messages"), keep)
+    return decode_payments(read_table(spark, root, "pay_messages", spread=True), keep)
 
 
 def decode_txn_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def quarantine_bad_txn_messages(spark: SparkSession, root: str, quarantine: str
 
     Returns the listed rows as read back from the quarantine table.
     """
-    decoded = decode_transactions(read_table(spark, root, "txn_messages"), object_flag=True)
+    decoded = decode_transactions(read_table(spark, root, "txn_messages", spread=True), object_flag=True)
     bad = ops.quarantine_reasons(decoded)
     target = quarantine or run_folder(spark, "quarantine")
     append_batch(bad, target)

@@ -19,13 +19,13 @@ MODEL_UNAVAILABLE = "model_unavailable"
 
 def normalize_predict_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each single request coerced to typed features, with defaults and validity."""
-    calls = read_table(spark, root, "predict_calls")
+    calls = read_table(spark, root, "predict_calls", spread=True)
     return ops.normalize_requests(calls).drop("cause")
 
 
 def predict_call_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Single requests per validation cause."""
-    return ops.error_summary(ops.normalize_requests(read_table(spark, root, "predict_calls")))
+    return ops.error_summary(ops.normalize_requests(read_table(spark, root, "predict_calls", spread=True)))
 
 
 def score_requests(spark: SparkSession, calls: DataFrame, bundle: Bundle, keep=("call_id",)) -> DataFrame:
@@ -51,12 +51,12 @@ def score_requests(spark: SparkSession, calls: DataFrame, bundle: Bundle, keep=(
 def score_predict_calls(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Prediction or error for every single request, with the latest bundle."""
     bundle = latest_bundle(spark, root, model_name)
-    return score_requests(spark, read_table(spark, root, "predict_calls"), bundle)
+    return score_requests(spark, read_table(spark, root, "predict_calls", spread=True), bundle)
 
 
 def explode_batch_instances(spark: SparkSession, root: str) -> DataFrame:
     """One row per instance of each batch request, keeping its list position."""
-    return ops.explode_instances(read_table(spark, root, "batch_calls"))
+    return ops.explode_instances(read_table(spark, root, "batch_calls", spread=True))
 
 
 def score_instances(spark: SparkSession, calls: DataFrame, bundle: Bundle) -> DataFrame:
@@ -88,7 +88,7 @@ def score_instances(spark: SparkSession, calls: DataFrame, bundle: Bundle) -> Da
 def score_batch_calls(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Score and flag for every instance of every batch request, in order."""
     bundle = latest_bundle(spark, root, model_name)
-    return score_instances(spark, read_table(spark, root, "batch_calls"), bundle)
+    return score_instances(spark, read_table(spark, root, "batch_calls", spread=True), bundle)
 
 
 def batch_call_replies(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:

@@ -14,7 +14,7 @@ INPUT_COLUMNS = ["row_id", "amount", "hour", "day_of_week", "tx_per_user_last_1h
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "training_rows").select(*INPUT_COLUMNS)
+    return read_table(spark, root, "training_rows", spread=True).select(*INPUT_COLUMNS)
 
 
 def derive_model_features(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``.
+
+    With ``spread``, a table whose scan yields fewer partitions than the
+    cluster has cores (a small table in one row group) is redistributed
+    round-robin, so that per-row work such as JSON parsing or tree walks uses
+    every core. Larger tables already scan in many partitions and are read
+    as they are, with no extra shuffle.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

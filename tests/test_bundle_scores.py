@@ -30,7 +30,7 @@ def reference_scores(root):
 
     def leaf(forest, tree, z):
         node, depth = nodes[(forest, tree, 0)], 0
-        while node["left_child"] is not None:
+        while all(node[k] is not None for k in ("left_child", "right_child", "feature", "threshold")):
             nxt = node["left_child"] if z[node["feature"]] <= node["threshold"] else node["right_child"]
             node, depth = nodes[(forest, tree, nxt)], depth + 1
         return node, depth
@@ -44,7 +44,9 @@ def reference_scores(root):
         amount, hour, _, count, avg = x
         x = x + [amount / (avg + 1), 1 if hour in (0, 1, 2, 3, 4, 5, 23) else 0, 1 if count > 5 else 0]
         z = [(v - scaler[i]["mean"]) / scaler[i]["scale"] for i, v in enumerate(x)]
-        rf = sum(leaf("random_forest", t, z)[0]["value"] for t in trees["random_forest"]) / len(trees["random_forest"])
+        leaf_values = [leaf("random_forest", t, z)[0]["value"] for t in trees["random_forest"]]
+        known = [v for v in leaf_values if v is not None]
+        rf = sum(known) / len(known) if known else None
         paths = []
         for t in trees["isolation_forest"]:
             node, depth = leaf("isolation_forest", t, z)
@@ -66,7 +68,7 @@ def test_bundle_scores_match_recursive_walk(spark, data_root, folder):
                    key=lambda r: (r[0], r[1] is None, r[1] or 0))
     assert [p[0] for p in probs] == [e[0] for e in exp]
     for (rid, p), (_, rf, _) in zip(probs, exp):
-        assert (p is None and rf is None) or abs(p - rf) < 1e-12
+        assert (p is None and rf is None) or abs(p - rf) < 1e-12, (rid, p, rf)
     raws = sorted(((r["row_id"], r["raw_score"]) for r in bundle.isolation_raw_scores(spark, root).collect()),
                   key=lambda r: (r[0], r[1] is None, r[1] or 0))
     exp_raw = sorted(((e[0], e[2]) for e in expected), key=lambda r: (r[0], r[1] is None, r[1] or 0))
