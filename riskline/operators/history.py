@@ -44,21 +44,27 @@ def user_history(
     clean = ~is_missing(F.col("amount"))
     amount_dec = F.when(clean, F.col("amount").try_cast(AMOUNT_DECIMAL))
     payload = F.struct(*[F.col(c) for c in txns.columns])
-    data = txns.select(
+    t = F.col(ts)
+    zero_dec = F.lit(0).cast(AMOUNT_DECIMAL)
+    no_row = F.lit(None).cast(payload_type(txns))
+
+    def event(role: int, at, n, c, s, row):
+        return F.struct(
+            F.lit(role).alias("_role"), at.alias("_t"), n.cast("long").alias("_n"), c.cast("long").alias("_c"),
+            s.alias("_s"), row.alias("_row"),
+        )
+
+    # Each transaction gives three events in one pass: itself (weights 1,
+    # clean 0/1, amount) and two weightless query points at the lower bounds.
+    events = txns.select(
         F.col(key).alias("_k"),
         F.col(row_id).alias("_id"),
-        F.col(ts).alias("_t"),
-        F.lit(0).alias("_role"),
-        F.lit(1).cast("long").alias("_n"),
-        F.when(amount_dec.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_c"),
-        F.coalesce(amount_dec, F.lit(0).cast(AMOUNT_DECIMAL)).alias("_s"),
-        payload.alias("_row"),
-    )
-    zero = [F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_c"), F.lit(0).cast(AMOUNT_DECIMAL).alias("_s"),
-            F.lit(None).cast(payload_type(txns)).alias("_row")]
-    q_count = data.select("_k", "_id", (F.col("_t") - F.lit(count_window_ms)).alias("_t"), F.lit(1).alias("_role"), *zero)
-    q_avg = data.select("_k", "_id", (F.col("_t") - F.lit(avg_window_ms + 1)).alias("_t"), F.lit(2).alias("_role"), *zero)
-    events = data.unionByName(q_count).unionByName(q_avg).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_ms)))
+        F.explode(F.array(
+            event(0, t, F.lit(1), F.when(amount_dec.isNotNull(), 1).otherwise(0), F.coalesce(amount_dec, zero_dec), payload),
+            event(1, t - F.lit(count_window_ms), F.lit(0), F.lit(0), zero_dec, no_row),
+            event(2, t - F.lit(avg_window_ms + 1), F.lit(0), F.lit(0), zero_dec, no_row),
+        )).alias("_e"),
+    ).select("_k", "_id", "_e.*").withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_ms)))
 
     # Running totals inside each (user, bucket): all rows up to this time, and
     # (for a transaction's own time) strictly before it.

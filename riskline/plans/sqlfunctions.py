@@ -34,7 +34,7 @@ FROM scored_txns
 def model_risk_function(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Stored transactions scored by ``ai_model_predict(amount, timestamp)`` with the latest bundle."""
     register_model_function(spark, latest_bundle(spark, root, model_name))
-    read_table(spark, root, "scored_txns").createOrReplaceTempView("scored_txns")
+    read_table(spark, root, "scored_txns", spread=True).createOrReplaceTempView("scored_txns")
     return spark.sql("SELECT transaction_id, amount, ai_model_predict(amount, timestamp) AS score FROM scored_txns")
 
 
@@ -45,7 +45,7 @@ def rescore_scored_table(spark: SparkSession, root: str, model_name: str = DEFAU
     The source table is only read. Returns the new table as committed.
     """
     register_model_function(spark, latest_bundle(spark, root, model_name))
-    read_table(spark, root, "scored_txns").createOrReplaceTempView("scored_txns")
+    read_table(spark, root, "scored_txns", spread=True).createOrReplaceTempView("scored_txns")
     rescored = spark.sql(
         "SELECT transaction_id, timestamp, amount, ai_risk_score AS old_score, "
         "ai_model_predict(amount, timestamp) AS new_score, "
