@@ -150,3 +150,42 @@ def heavy_users(decoded: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = decoded.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("estimate"))
     return counts.orderBy(F.desc("estimate"), F.asc("user_id")).limit(k)
+
+
+# Watermark delays to evaluate: 1 minute, 10 minutes, 1 hour, 6 hours, 1 day, 7 days.
+WATERMARK_DELAYS_MS = [60_000, 600_000, 3_600_000, 21_600_000, 86_400_000, 604_800_000]
+
+
+def watermark_drops(decoded: DataFrame, delays_ms: list[int] = WATERMARK_DELAYS_MS, bucket_ms: int = 1_000) -> DataFrame:
+    """For each watermark delay, how many messages a stream would drop as late.
+
+    Messages are taken in publish order (time, partition, offset). A message is
+    dropped under delay d when its event time is more than d behind the
+    largest event time published before it. That running maximum is computed
+    bucket-parallel: inside one second of publish time by a window, across
+    seconds from a small table of per-second maxima.
+    """
+    pub = F.unix_millis(F.col("published_at"))
+    rows = decoded.where(F.col("timestamp").isNotNull()).select(
+        pub.alias("_p"), "msg_partition", "msg_offset", F.col("timestamp").alias("_t"),
+        F.floor(pub / F.lit(bucket_ms)).alias("_b"),
+    )
+    inside = Window.partitionBy("_b").orderBy("_p", "msg_partition", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_max_in", F.max("_t").over(inside))
+    per_bucket = rows.groupBy("_b").agg(F.max("_t").alias("_bmax"))
+    # One row per second of publish time: a bounded table.
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_max_before"))
+    joined = rows.join(offsets, "_b")
+    behind = F.greatest(F.col("_max_in"), F.col("_max_before")) - F.col("_t")
+    counts = joined.agg(
+        F.count("*").alias("messages"),
+        *[F.count_if(behind > d).alias(f"d{i}") for i, d in enumerate(delays_ms)],
+    )
+    entries = F.array(*[
+        F.struct(F.lit(d).cast("long").alias("delay_ms"), F.col("messages"), F.col(f"d{i}").alias("dropped"))
+        for i, d in enumerate(delays_ms)
+    ])
+    return counts.select(F.inline(entries)).withColumn(
+        "dropped_share", F.when(F.col("messages") > 0, F.col("dropped") / F.col("messages"))
+    )

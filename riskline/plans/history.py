@@ -96,3 +96,12 @@ def feature_drift_report(spark: SparkSession, root: str, model_name: str = DEFAU
     return stats.select(F.inline(entries)).withColumn(
         "shift", (F.col("live_mean") - F.col("train_mean")) / F.col("train_scale")
     )
+
+
+def high_frequency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose user made more than five transactions in the hour up to them."""
+    from riskline.config import HIGH_FREQUENCY_ABOVE
+
+    return user_history_features(spark, root).where(F.col("tx_per_user_last_1h") > HIGH_FREQUENCY_ABOVE).select(
+        "transaction_id", "user_id", "timestamp", "tx_per_user_last_1h"
+    )

@@ -132,3 +132,8 @@ def publish_txn_messages(spark: SparkSession, root: str, target: Topic | None =
 
         return read_topic(spark, target).select(F.col("value").cast("string").alias("value"))
     return spark.read.text(target.path).select("value")
+
+
+def watermark_drop_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Messages a stream would drop as late under watermark delays from 1 minute to 7 days."""
+    return ops.watermark_drops(_txns(spark, root, keep=("msg_offset", "msg_partition", "published_at")))

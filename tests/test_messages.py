@@ -135,3 +135,27 @@ def test_quarantine_reasons(spark, data_root):
         if reason:
             expected[m["msg_offset"]] = reason
     assert got == expected
+
+
+WATERMARK_SQL = """
+WITH r AS (SELECT epoch_ms(published_at) AS p, msg_partition, msg_offset, timestamp AS t FROM txn WHERE timestamp IS NOT NULL),
+m AS (SELECT t, max(t) OVER (ORDER BY p, msg_partition, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r),
+d AS (SELECT unnest([60000, 600000, 3600000, 21600000, 86400000, 604800000]) AS delay_ms)
+SELECT d.delay_ms::BIGINT AS delay_ms, count(*) AS messages, count(*) FILTER (WHERE prior - t > d.delay_ms) AS dropped,
+       count(*) FILTER (WHERE prior - t > d.delay_ms) / count(*) AS dropped_share
+FROM d, m GROUP BY d.delay_ms
+"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_watermark_drops_match_sql(spark, data_root, folder):
+    root = str(data_root / folder)
+    _check(_con(spark, root), messages.watermark_drop_estimate(spark, root), WATERMARK_SQL)
+
+
+def test_high_frequency_alerts(spark, sf001):
+    from riskline.plans import history
+
+    alerts = {r["transaction_id"] for r in history.high_frequency_alerts(spark, sf001).collect()}
+    expected = {r["transaction_id"] for r in history.user_history_features(spark, sf001).collect() if r["tx_per_user_last_1h"] > 5}
+    assert alerts == expected
