@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.config import FEATURES, REQUEST_FIELDS
+from riskline.config import REQUEST_FIELDS
 from riskline.functions.features import feature_array, with_derived_features
 
 
@@ -51,5 +51,3 @@ def training_input_checks(rows: DataFrame) -> DataFrame:
         weighted(usable & out_of_range).alias("out_of_range_rows"),
     )
 
-
-__all__ = ["FEATURES", "model_features", "usable_rows", "training_input_checks"]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskline.functions.calendar import utc_date
 from riskline.functions.risk import is_missing
 from riskline.operators.prefix import running_sums_before
-from riskline.sources.messages import message_text
 
 
 def keep_first(df: DataFrame, key: str, order: str = "msg_offset") -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskline.config import CONTAMINATION, DEFAULT_MODEL_NAME, FEATURES
 from riskline.functions.risk import flag
-from riskline.functions.rounding import round_half_even
 from riskline.operators import model as m
 from riskline.operators.features import model_features
 from riskline.operators.quantiles import exact_quantile
@@ -138,5 +137,3 @@ def champion_challenger_comparison(spark: SparkSession, root: str, model_name: s
         F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_abs_diff"),
     )
 
-
-__all__ = ["round_half_even"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskline.config import FEATURES, SEED, TEST_SIZE
 from riskline.operators import training as ops
-from riskline.operators.features import model_features, training_input_checks, usable_rows
+from riskline.operators.features import model_features, training_input_checks
 from riskline.sources.tables import read_table
 
 INPUT_COLUMNS = ["row_id", "amount", "hour", "day_of_week", "tx_per_user_last_1h", "avg_amount_last_24h", "is_fraud"]
@@ -127,15 +127,3 @@ def training_set_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     return sizes.select("train_size", "test_size", F.lit(len(FEATURES)).alias("n_features"), "fraud_ratio")
 
-
-__all__ = [
-    "derive_model_features",
-    "training_input_validation",
-    "fit_feature_scaler",
-    "balanced_class_weights",
-    "seeded_shuffle",
-    "stratified_train_test_split",
-    "split_class_counts",
-    "training_set_summary",
-    "usable_rows",
-]

@@ -18,7 +18,7 @@ def c(n):
     return 1.0 if n == 2 else 0.0
 
 
-def reference_scores(root):
+def walked_scores(root):
     versions = [r for r in pq.read_table(f"{root}/model_versions.parquet").to_pylist() if r["model_name"] == "fraud-detector"]
     run = max(versions, key=lambda r: int(r["version"]))["run_id"]
     nodes = {}
@@ -60,7 +60,7 @@ def reference_scores(root):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_bundle_scores_match_recursive_walk(spark, data_root, folder):
     root = str(data_root / folder)
-    expected = reference_scores(root)
+    expected = walked_scores(root)
     got = bundle.bundle_risk_scores(spark, root).collect()
     assert len(got) == len(expected)
     exp = sorted(expected, key=lambda r: (r[0], r[1] is None, r[1] or 0))
