@@ -102,3 +102,38 @@ def test_stop_and_resume_adds_every_message_once(spark, sf001, latest):
     assert got.count() == total.count()
     batch = jobs.score_transactions(spark, decode_transactions(total, keep=()), latest)
     assert multiset(got) == multiset(batch)
+
+
+def test_windows_resume_without_double_counting(spark, sf001):
+    parts = _split_topic(spark, sf001, 3)
+    live = run_folder(spark, "live-topic")
+    sink = streams.fresh_sink(spark, "windows_restart")
+    src = Topic(path=live, max_files_per_trigger=1)
+    for i in (0, 1):
+        spark.read.parquet(parts[i]).write.mode("append").parquet(live)
+    jobs.flag_rate_windows_stream(spark, src, sink, available_now=True).awaitTermination()
+    spark.read.parquet(parts[2]).write.mode("append").parquet(live)
+    jobs.flag_rate_windows_stream(spark, src, sink, available_now=True).awaitTermination()
+    got = jobs.current_windows(read_committed(spark, sink.location))
+    rows = decode_transactions(read_table(spark, sf001, "txn_messages")).where(F.col("timestamp").isNotNull())
+    batch = rows.groupBy(F.window(F.timestamp_millis("timestamp"), "1 hour").start.alias("window_start")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("amount") > 5000).alias("flagged"),
+        F.count_if(F.col("amount") > 2000).alias("large"),
+        F.count_if(F.col("is_fraud")).alias("frauds"),
+    )
+    assert multiset(got) == multiset(batch)
+
+
+def test_request_stream_resumes(spark, sf001, latest):
+    calls = read_table(spark, sf001, "predict_calls")
+    live = run_folder(spark, "live-calls")
+    half = calls.agg(F.expr("percentile(call_id, 0.5)")).first()[0]
+    calls.where(F.col("call_id") <= half).write.parquet(f"{live}/a")
+    sink = streams.fresh_sink(spark, "calls_restart")
+    jobs.request_scoring_stream(spark, live + "/*", sink, latest, available_now=True).awaitTermination()
+    calls.where(F.col("call_id") > half).write.parquet(f"{live}/b")
+    jobs.request_scoring_stream(spark, live + "/*", sink, latest, available_now=True).awaitTermination()
+    got = read_committed(spark, sink.location)
+    assert got.count() == calls.count() == got.select("call_id").distinct().count()
+    assert multiset(got) == multiset(request_plans.score_predict_calls(spark, sf001))
