@@ -36,6 +36,8 @@ def _topic(args) -> Topic:
         topic=args.topic,
         max_files_per_trigger=args.max_files_per_trigger,
         max_offsets_per_trigger=args.max_offsets_per_trigger,
+        min_partitions=args.min_partitions,
+        spread=args.spread,
     )
 
 
@@ -61,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--topic")
         p.add_argument("--max-files-per-trigger", type=int)
         p.add_argument("--max-offsets-per-trigger", type=int)
+        p.add_argument("--min-partitions", type=int)
+        p.add_argument("--spread", type=int)
         p.add_argument("--table", required=True)
         p.add_argument("--location")
         p.add_argument("--provider", default="parquet")

@@ -31,15 +31,16 @@ def fresh_sink(spark: SparkSession, label: str) -> jobs.Sink:
     )
 
 
-def topic_table(root: str, name: str, max_files_per_trigger: int | None = None) -> Topic:
-    """A topic stored as ``<root>/<name>.parquet`` in topic layout."""
-    return Topic(path=root, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+def topic_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> Topic:
+    """A topic stored as ``<root>/<name>.parquet``, spread over the session's cores."""
+    return Topic(path=root, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger,
+                 spread=spark.sparkContext.defaultParallelism)
 
 
 def txn_scoring_stream_rules(spark: SparkSession, root: str) -> DataFrame:
     """The scored table after streaming the whole scoring topic with the amount rule."""
     sink = fresh_sink(spark, "scored_rules")
-    jobs.scoring_stream(spark, topic_table(root, "txn_messages"), sink, bundle=None, available_now=True).awaitTermination()
+    jobs.scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle=None, available_now=True).awaitTermination()
     return read_committed(spark, sink.location)
 
 
@@ -47,21 +48,21 @@ def txn_scoring_stream_model(spark: SparkSession, root: str, model_name: str = D
     """The scored table after streaming the whole scoring topic with the latest bundle."""
     bundle = latest_bundle(spark, root, model_name)
     sink = fresh_sink(spark, "scored_model")
-    jobs.scoring_stream(spark, topic_table(root, "txn_messages"), sink, bundle=bundle, available_now=True).awaitTermination()
+    jobs.scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle=bundle, available_now=True).awaitTermination()
     return read_committed(spark, sink.location)
 
 
 def payment_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """The payments table after streaming the whole payment topic."""
     sink = fresh_sink(spark, "payments")
-    jobs.ingest_stream(spark, topic_table(root, "pay_messages"), sink, available_now=True).awaitTermination()
+    jobs.ingest_stream(spark, topic_table(spark, root, "pay_messages"), sink, available_now=True).awaitTermination()
     return read_committed(spark, sink.location)
 
 
 def flag_rate_windows_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event-time window counts after streaming the whole scoring topic."""
     sink = fresh_sink(spark, "flag_windows")
-    jobs.flag_rate_windows_stream(spark, topic_table(root, "txn_messages"), sink, available_now=True).awaitTermination()
+    jobs.flag_rate_windows_stream(spark, topic_table(spark, root, "txn_messages"), sink, available_now=True).awaitTermination()
     return jobs.current_windows(read_committed(spark, sink.location))
 
 
@@ -69,7 +70,8 @@ def score_predict_calls_stream(spark: SparkSession, root: str, model_name: str =
     """Request replies after streaming all single requests, bundle loaded once at start."""
     bundle = latest_bundle(spark, root, model_name)
     sink = fresh_sink(spark, "request_replies")
-    jobs.request_scoring_stream(spark, root, sink, bundle, glob="predict_calls.parquet", available_now=True).awaitTermination()
+    jobs.request_scoring_stream(spark, root, sink, bundle, glob="predict_calls.parquet", available_now=True,
+                                spread=spark.sparkContext.defaultParallelism).awaitTermination()
     return read_committed(spark, sink.location)
 
 
@@ -80,7 +82,7 @@ def user_history_stream(spark: SparkSession, root: str, delay: str = "6 hours")
     ``delay``) passes it; rows later than the delay are dropped.
     """
     sink = fresh_sink(spark, "user_history")
-    jobs.history_scoring_stream(spark, topic_table(root, "txn_messages"), sink, None, delay=delay,
+    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, None, delay=delay,
                                 available_now=True, score=False).awaitTermination()
     return read_committed(spark, sink.location)
 
@@ -90,6 +92,6 @@ def txn_scoring_with_history_stream(spark: SparkSession, root: str, model_name:
     """Transactions scored on the stream with real per-user history and the latest bundle."""
     bundle = latest_bundle(spark, root, model_name)
     sink = fresh_sink(spark, "history_scores")
-    jobs.history_scoring_stream(spark, topic_table(root, "txn_messages"), sink, bundle, delay=delay,
+    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle, delay=delay,
                                 available_now=True).awaitTermination()
     return read_committed(spark, sink.location)

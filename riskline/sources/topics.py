@@ -22,7 +22,10 @@ class Topic:
 
     Either ``kafka_servers`` and ``topic`` (read from the latest offset on first
     start, tolerating offsets lost to retention), or ``path``: a folder of
-    Parquet files in topic layout, optionally narrowed by ``glob``.
+    Parquet files in topic layout, optionally narrowed by ``glob``. A file
+    micro-batch has one partition per file; ``spread`` redistributes each
+    micro-batch over that many partitions so that parsing and scoring use
+    every core (Kafka gets the same from ``min_partitions``).
     """
 
     path: str | None = None
@@ -32,6 +35,7 @@ class Topic:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     min_partitions: int | None = None
+    spread: int | None = None
     options: dict = field(default_factory=dict)
 
 
@@ -65,7 +69,8 @@ def read_topic_stream(spark: SparkSession, src: Topic) -> DataFrame:
         reader = reader.option("maxFilesPerTrigger", src.max_files_per_trigger)
     for k, v in src.options.items():
         reader = reader.option(k, v)
-    return reader.parquet(src.path)
+    stream = reader.parquet(src.path)
+    return stream.repartition(src.spread) if src.spread else stream
 
 
 def read_topic(spark: SparkSession, src: Topic) -> DataFrame:

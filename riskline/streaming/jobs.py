@@ -204,8 +204,12 @@ def request_scoring_stream(
     max_files_per_trigger: int | None = None,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
+    spread: int | None = None,
 ) -> StreamingQuery:
-    """Score single requests as their files arrive; one output row per call."""
+    """Score single requests as their files arrive; one output row per call.
+
+    ``spread`` redistributes each micro-batch over that many partitions.
+    """
     from riskline.plans.requests import score_requests
 
     reader = spark.readStream.schema(CALLS)
@@ -214,6 +218,8 @@ def request_scoring_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     calls = reader.parquet(source_path)
+    if spread:
+        calls = calls.repartition(spread)
     scored = score_requests(spark, calls, bundle)
     schema = T.StructType(
         [
