@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from riskline.operators.scoring import with_model_parts
 from riskline.operators.training import balanced_weights, fit_scaler, stratified_split
 from riskline.plans.training import INPUT_COLUMNS
 from riskline.session import run_folder
-from riskline.sources.tables import read_table
+from riskline.sources.tables import read_table, spread_partitions
 
 
 @dataclass
@@ -55,7 +56,7 @@ def prepare(spark: SparkSession, labelled: DataFrame, run_dir: str, run_id: str,
         rows = usable_rows(rows)
     split_path = f"{run_dir}/split"
     stratified_split(rows, "is_fraud", test_size, seed).write.parquet(split_path)
-    split = spark.read.parquet(split_path)
+    split = spread_partitions(spark.read.parquet(split_path))
     train = model_features(usable_rows(split.where(F.col("split") == "train")))
     test = model_features(usable_rows(split.where(F.col("split") == "test")))
     scaler = fit_scaler(train).select(F.lit(run_id).alias("run_id"), "position", "feature", "mean", "scale")
@@ -124,11 +125,21 @@ def train_pipeline(
     run_id = uuid.uuid4().hex
     run_dir = registry.run_path(bundle_root, run_id)
     prep = prepare(spark, labelled, run_dir, run_id, drop_unusable_first=True)
-    rf_nodes = forests.with_run(forests.fit_random_forest(spark, prep.train, f"{run_dir}/mllib_model", trees=rf_trees), run_id, RANDOM_FOREST)
-    if_nodes = forests.with_run(forests.fit_isolation_forest(prep.train, trees=if_trees), run_id, ISOLATION_FOREST)
     staged = f"{run_dir}/staged_nodes"
-    rf_nodes.unionByName(if_nodes).write.parquet(staged)
-    nodes = spark.read.parquet(staged)
+
+    def grow_forest() -> None:
+        nodes = forests.fit_random_forest(spark, prep.train, f"{run_dir}/mllib_model", trees=rf_trees)
+        forests.with_run(nodes, run_id, RANDOM_FOREST).write.parquet(f"{staged}/{RANDOM_FOREST}")
+
+    def grow_isolation() -> None:
+        nodes = forests.fit_isolation_forest(prep.train, trees=if_trees)
+        forests.with_run(nodes, run_id, ISOLATION_FOREST).write.parquet(f"{staged}/{ISOLATION_FOREST}")
+
+    # The two forests are independent: fit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(grow_forest), pool.submit(grow_isolation)]:
+            done.result()
+    nodes = spark.read.parquet(f"{staged}/{RANDOM_FOREST}").unionByName(spark.read.parquet(f"{staged}/{ISOLATION_FOREST}"))
     bundle = load_run(spark, nodes, prep.scaler, run_id)
     scored = with_model_parts(spark, prep.test, bundle)
     f1 = binary_f1(scored, F.col("is_fraud") == 1, F.col("_rf") > 0.5).first()["f1"]

@@ -15,8 +15,15 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
     as they are, with no extra shuffle.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` round-robin over all cores when it has fewer partitions.
+
+    Small tables of a few files scan as one partition; CPU-heavy per-row work
+    on them would otherwise run in one task. Inputs with enough partitions are
+    returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
