@@ -108,3 +108,49 @@ def test_request_goldens(spark):
             assert tuple(r[k] for k in FIELDS) == feats
         else:
             assert all(r[k] is None for k in FIELDS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_unnesting_and_instance_errors(spark, data_root, folder):
+    root = str(data_root / folder)
+    bodies = {r["call_id"]: r["body"] for r in pq.read_table(f"{root}/batch_calls.parquet").to_pylist()}
+    expected_rows, expected_errors = {}, {}
+    for call_id, body in bodies.items():
+        try:
+            data = json.loads(body)
+        except (ValueError, TypeError):
+            data = None
+        items = data.get("instances") if isinstance(data, dict) else None
+        if not isinstance(items, list) or not items:
+            expected_rows[(call_id, None)] = None
+            expected_errors[(call_id, None)] = True
+            continue
+        for i, item in enumerate(items):
+            expected_rows[(call_id, i)] = item
+            cause = brute_force(json.dumps(item), empty_is_error=False)[0]
+            expected_errors[(call_id, i)] = cause != "ok"
+    got = plans.explode_batch_instances(spark, root).collect()
+    assert {(r["call_id"], r["position"]): (json.loads(r["instance"]) if r["instance"] is not None else None) for r in got} == expected_rows
+    assert all(r["is_error"] == (r["position"] is None) for r in got)
+    scored = plans.score_batch_calls(spark, root).collect()
+    assert {(r["call_id"], r["position"]): r["error"] is not None for r in scored} == expected_errors
+    for r in scored:
+        if r["position"] is None:
+            assert r["risk_score"] is None and r["is_anomaly"] is None
+        elif r["error"] is not None:
+            assert r["risk_score"] == 0.0 and r["is_anomaly"] is False
+        else:
+            assert 0.0 <= r["risk_score"] <= 1.0 and r["is_anomaly"] == (r["risk_score"] >= 0.5)
+    replies = {r["call_id"]: r for r in plans.batch_call_replies(spark, root).collect()}
+    summary = {r["call_id"]: r for r in plans.batch_call_summary(spark, root).collect()}
+    for call_id in bodies:
+        rows = sorted((r for r in scored if r["call_id"] == call_id and r["position"] is not None), key=lambda r: r["position"])
+        reply = replies[call_id]
+        if reply["call_error"]:
+            assert reply["predictions"] is None and summary[call_id]["instances"] == 0 and summary[call_id]["call_error"]
+        else:
+            assert [(p["risk_score"], p["is_anomaly"], p["error"]) for p in reply["predictions"]] == [
+                (r["risk_score"], r["is_anomaly"], r["error"]) for r in rows]
+            assert summary[call_id]["instances"] == len(rows)
+            assert summary[call_id]["failed"] == sum(r["error"] is not None for r in rows)
+            assert summary[call_id]["flagged"] == sum(bool(r["is_anomaly"]) for r in rows)
