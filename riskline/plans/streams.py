@@ -95,3 +95,26 @@ def txn_scoring_with_history_stream(spark: SparkSession, root: str, model_name:
     jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle, delay=delay,
                                 available_now=True).awaitTermination()
     return read_committed(spark, sink.location)
+
+
+def scoring_source_breakdown(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
+    """Per UTC event day: messages scored by the model, by the amount rule, and not at all.
+
+    A rising rule share means messages reach the scorer without the features
+    the model needs, or the bundle in use is incomplete.
+    """
+    from pyspark.sql import functions as F
+
+    from riskline.functions.calendar import utc_date
+    from riskline.sources.messages import decode_transactions
+    from riskline.sources.tables import read_table
+
+    bundle = latest_bundle(spark, root, model_name)
+    decoded = decode_transactions(read_table(spark, root, "txn_messages", spread=True), keep=())
+    scored = jobs.score_transactions(spark, decoded, bundle, with_source=True)
+    return scored.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("score_source") == "model").alias("model_scored"),
+        F.count_if(F.col("score_source") == "rule").alias("rule_scored"),
+        F.count_if(F.col("score_source").isNull()).alias("unscored"),
+    )

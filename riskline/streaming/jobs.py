@@ -52,7 +52,7 @@ def _start(df: DataFrame, sink: Sink, trigger: str | None, available_now: bool,
     return writer.toTable(sink.name)
 
 
-def score_transactions(spark: SparkSession, decoded: DataFrame, bundle: Bundle | None) -> DataFrame:
+def score_transactions(spark: SparkSession, decoded: DataFrame, bundle: Bundle | None, with_source: bool = False) -> DataFrame:
     """The scored-table columns for decoded transactions.
 
     With a complete bundle the features are the amount, UTC hour and weekday
@@ -60,6 +60,9 @@ def score_transactions(spark: SparkSession, decoded: DataFrame, bundle: Bundle |
     amount, both amounts rounded to cents); the model score is rounded to two
     decimals. Without one, or when a feature is missing, the amount rule
     scores. Null or NaN amounts score null. Stateless: no shuffle.
+
+    With ``with_source``, a ``score_source`` column tells which scored the
+    row: 'model', 'rule', or null when the row has no score.
     """
     use_model = bundle is not None and bundle.complete
     rows = decoded
@@ -91,10 +94,17 @@ def score_transactions(spark: SparkSession, decoded: DataFrame, bundle: Bundle |
         raw = F.when(~missing, F.col("_raw"))
         rows = scored.withColumn("amount", F.col("_stored_amount"))
         score = stored_score(rf, raw, F.col("amount"), use_model=True)
+        model_scored = rf.isNotNull() & raw.isNotNull()
     else:
         score = stored_score(F.lit(None), F.lit(None), F.col("amount"), use_model=False)
+        model_scored = F.lit(False)
     out = rows.withColumn("ai_risk_score", score).withColumn("ml_is_anomaly", flag(F.col("ai_risk_score")))
-    return out.select(*[f.name for f in SCORED.fields])
+    columns = [f.name for f in SCORED.fields]
+    if with_source:
+        source = F.when(F.col("ai_risk_score").isNull(), F.lit(None).cast("string")).when(model_scored, F.lit("model")).otherwise(F.lit("rule"))
+        out = out.withColumn("score_source", source)
+        columns.append("score_source")
+    return out.select(*columns)
 
 
 def scoring_stream(

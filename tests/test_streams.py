@@ -137,3 +137,16 @@ def test_request_stream_resumes(spark, sf001, latest):
     got = read_committed(spark, sink.location)
     assert got.count() == calls.count() == got.select("call_id").distinct().count()
     assert multiset(got) == multiset(request_plans.score_predict_calls(spark, sf001))
+
+
+def test_scoring_source_breakdown(spark, sf001, latest):
+    got = streams.scoring_source_breakdown(spark, sf001).collect()
+    total = read_table(spark, sf001, "txn_messages").count()
+    assert sum(r["messages"] for r in got) == total
+    assert all(r["messages"] == r["model_scored"] + r["rule_scored"] + r["unscored"] for r in got)
+    scored = jobs.score_transactions(spark, decode_transactions(read_table(spark, sf001, "txn_messages"), keep=()), latest, with_source=True)
+    # Rows without an event time fall back to the rule; rows without an amount are not scored.
+    assert scored.where(F.col("timestamp").isNull() & F.col("amount").isNotNull() & ~F.isnan("amount")).where(
+        F.col("score_source") != "rule").count() == 0
+    assert scored.where((F.col("score_source") == "model") != F.col("ai_risk_score").isNotNull() & F.col("timestamp").isNotNull()
+                        & F.col("amount").isNotNull() & ~F.isnan("amount")).count() == 0
