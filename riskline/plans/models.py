@@ -70,10 +70,19 @@ def prepare(spark: SparkSession, labelled: DataFrame, run_dir: str, run_id: str,
     return Prepared(run_id, run_dir, weighted, test, scaler)
 
 
-def _new_run(spark: SparkSession, bundle_root: str | None) -> tuple[str, str, str]:
+def _fit_one(spark: SparkSession, root: str, bundle_root: str | None, forest: str) -> DataFrame:
+    """Fit one forest on the train split, store its nodes and scaler, score the test split."""
     run_id = uuid.uuid4().hex
-    root = bundle_root or run_folder(spark, "bundles")
-    return run_id, root, registry.run_path(root, run_id)
+    run_dir = registry.run_path(bundle_root or run_folder(spark, "bundles"), run_id)
+    prep = prepare(spark, read_table(spark, root, "training_rows"), run_dir, run_id, drop_unusable_first=False)
+    if forest == RANDOM_FOREST:
+        nodes = forests.fit_random_forest(spark, prep.train, f"{run_dir}/mllib_model")
+    else:
+        nodes = forests.fit_isolation_forest(prep.train)
+    forests.with_run(nodes, run_id, forest).write.parquet(f"{run_dir}/forest_nodes")
+    prep.scaler.write.parquet(f"{run_dir}/scaler_stats")
+    bundle = load_run(spark, spark.read.parquet(f"{run_dir}/forest_nodes"), spark.read.parquet(f"{run_dir}/scaler_stats"), run_id)
+    return with_model_parts(spark, prep.test, bundle)
 
 
 def fit_random_forest(spark: SparkSession, root: str, bundle_root: str | None = None) -> DataFrame:
@@ -81,13 +90,7 @@ def fit_random_forest(spark: SparkSession, root: str, bundle_root: str | None =
 
     The fitted trees are stored as node rows under the run's folder.
     """
-    run_id, broot, run_dir = _new_run(spark, bundle_root)
-    prep = prepare(spark, read_table(spark, root, "training_rows"), run_dir, run_id, drop_unusable_first=False)
-    nodes = forests.with_run(forests.fit_random_forest(spark, prep.train, f"{run_dir}/mllib_model"), run_id, RANDOM_FOREST)
-    nodes.write.parquet(f"{run_dir}/forest_nodes")
-    prep.scaler.write.parquet(f"{run_dir}/scaler_stats")
-    bundle = load_run(spark, spark.read.parquet(f"{run_dir}/forest_nodes"), spark.read.parquet(f"{run_dir}/scaler_stats"), run_id)
-    scored = with_model_parts(spark, prep.test, bundle)
+    scored = _fit_one(spark, root, bundle_root, RANDOM_FOREST)
     return scored.select(
         "row_id", "is_fraud", F.col("_rf").alias("probability"), (F.col("_rf") > 0.5).cast("int").alias("prediction")
     )
@@ -98,13 +101,7 @@ def fit_isolation_forest(spark: SparkSession, root: str, bundle_root: str | None
 
     The fitted trees are stored as node rows under the run's folder.
     """
-    run_id, broot, run_dir = _new_run(spark, bundle_root)
-    prep = prepare(spark, read_table(spark, root, "training_rows"), run_dir, run_id, drop_unusable_first=False)
-    nodes = forests.with_run(forests.fit_isolation_forest(prep.train), run_id, ISOLATION_FOREST)
-    nodes.write.parquet(f"{run_dir}/forest_nodes")
-    prep.scaler.write.parquet(f"{run_dir}/scaler_stats")
-    bundle = load_run(spark, spark.read.parquet(f"{run_dir}/forest_nodes"), spark.read.parquet(f"{run_dir}/scaler_stats"), run_id)
-    scored = with_model_parts(spark, prep.test, bundle)
+    scored = _fit_one(spark, root, bundle_root, ISOLATION_FOREST)
     return scored.select("row_id", "is_fraud", F.col("_raw").alias("raw_score"))
 
 
