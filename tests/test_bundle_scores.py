@@ -97,3 +97,38 @@ def test_cutoffs_and_minmax(spark, sf001):
             assert got[r["row_id"]] is None
         else:
             assert got[r["row_id"]] == pytest.approx(1 - (r["raw_score"] - lo) / (hi - lo), abs=1e-12)
+
+
+SQL_CASES = [
+    ("bundle_risk_scores", "BUNDLE_RISK_SCORES_SQL"),
+    ("forest_fraud_probability", "FOREST_FRAUD_PROBABILITY_SQL"),
+    ("isolation_raw_scores", "ISOLATION_RAW_SCORES_SQL"),
+    ("contamination_cutoff", "CONTAMINATION_CUTOFF_SQL"),
+    ("minmax_anomaly_scores", "MINMAX_ANOMALY_SCORES_SQL"),
+    ("apply_latest_scaler", "APPLY_LATEST_SCALER_SQL"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_CASES)
+def test_bundle_jobs_match_sql_walk(spark, data_root, folder, job, sql):
+    from riskline.plans import bundle_sql
+    from tests.oracle import assert_same_rows
+
+    root = str(data_root / folder)
+    df = getattr(bundle, job)(spark, root)
+    if job != "bundle_risk_scores":
+        assert_same_rows(df, root, getattr(bundle_sql, sql))
+        return
+    from tests.oracle import duckdb_rows
+
+    cols, expected = duckdb_rows(root, bundle_sql.BUNDLE_RISK_SCORES_SQL)
+    assert df.columns == cols
+    key = lambda r: (r[0], r[1] is None, r[1] or 0.0)
+    got = sorted((tuple(r) for r in df.collect()), key=key)
+    expected = sorted(expected, key=key)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[0] == e[0]
+        for a, b in zip(g[1:], e[1:]):
+            assert (a is None and b is None) or abs(float(a) - float(b)) <= 1.00001e-4, (g, e)
