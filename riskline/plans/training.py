@@ -116,6 +116,27 @@ def split_class_counts(spark: SparkSession, root: str) -> DataFrame:
     return split.groupBy("split", "is_fraud").agg(F.count("*").alias("rows"))
 
 
+# Test rows per label: the floor of 20%, plus one for the labels with the
+# largest remainders until the total is ceil(20% of all rows).
+_SPLIT_SIZES = """
+WITH c AS (SELECT is_fraud, count(*) AS n FROM training_rows GROUP BY is_fraud),
+t AS (SELECT *, (n * 2) // 10 AS fl, (n * 2) % 10 AS rem, sum(n) OVER () AS total FROM c),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, is_fraud ASC NULLS FIRST) AS rk,
+             sum(fl) OVER () AS floors, (total * 2 + 9) // 10 AS test_total FROM t),
+s AS (SELECT is_fraud, n, fl + CASE WHEN rk <= test_total - floors THEN 1 ELSE 0 END AS n_test FROM r)
+"""
+
+SPLIT_CLASS_COUNTS_SQL = _SPLIT_SIZES + """
+SELECT 'test' AS split, is_fraud, n_test AS rows FROM s WHERE n_test > 0
+UNION ALL SELECT 'train', is_fraud, n - n_test FROM s WHERE n - n_test > 0
+"""
+
+TRAINING_SET_SUMMARY_SQL = _SPLIT_SIZES + """
+SELECT sum(n - n_test)::BIGINT AS train_size, sum(n_test)::BIGINT AS test_size, 8 AS n_features,
+       (SELECT avg(is_fraud) FROM training_rows) AS fraud_ratio FROM s
+"""
+
+
 def training_set_summary(spark: SparkSession, root: str) -> DataFrame:
     """Train and test sizes, feature count and overall fraud ratio."""
     rows = _rows(spark, root)

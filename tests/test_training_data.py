@@ -18,6 +18,8 @@ CASES = [
     (training.fit_feature_scaler, training.FIT_FEATURE_SCALER_SQL),
     (training.balanced_class_weights, training.BALANCED_CLASS_WEIGHTS_SQL),
     (bundle.latest_model_bundle, bundle.LATEST_MODEL_BUNDLE_SQL),
+    (training.split_class_counts, training.SPLIT_CLASS_COUNTS_SQL),
+    (training.training_set_summary, training.TRAINING_SET_SUMMARY_SQL),
 ]
 
 
