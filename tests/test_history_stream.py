@@ -43,3 +43,15 @@ def test_stream_history_equals_batch(spark, sf001):
             assert a is None and ga is None, (k, a, ga)
         else:
             assert (math.isnan(a) and math.isnan(ga)) or abs(a - ga) <= 1e-9 * max(1.0, abs(a)), (k, a, ga)
+
+
+def test_arrival_mode_emits_every_row_once(spark, sf001):
+    sink = streams.fresh_sink(spark, "hist_arrival")
+    src = streams.topic_table(spark, sf001, "txn_messages")
+    jobs.history_scoring_stream(spark, src, sink, None, delay="5 days", mode="arrival", available_now=True, score=False).awaitTermination()
+    got = read_committed(spark, sink.location)
+    expected = history.user_history_features(spark, sf001)
+    assert got.count() == expected.count() == got.select("transaction_id").distinct().count()
+    # With the whole topic in one micro-batch every row sees its full history.
+    exp = {r["transaction_id"]: r["tx_per_user_last_1h"] for r in expected.collect()}
+    assert all(exp[r["transaction_id"]] == r["tx_per_user_last_1h"] for r in got.collect())
