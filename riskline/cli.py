@@ -1,14 +1,13 @@
 """Command-line entry points for the long-running jobs.
 
-    spark-submit -m riskline.cli score-stream --topic-path s3://.../topic \\
+    spark-submit --py-files riskline.zip riskline/cli.py score-stream --topic-path s3://.../topic \\
         --table db.fraud_transactions --location s3://.../tables/fraud \\
         --checkpoint s3://.../checkpoints/fraud --bundle-root s3://.../bundles
 
-    spark-submit -m riskline.cli ingest-stream --kafka-servers host:9092 --topic transactions \\
-        --table db.payments --checkpoint s3://.../checkpoints/payments
+    spark-submit --py-files riskline.zip riskline/cli.py ingest-stream --kafka-servers host:9092 \\
+        --topic transactions --table db.payments --checkpoint s3://.../checkpoints/payments
 
-    spark-submit -m riskline.cli train --labelled s3://.../training_rows \\
-        --bundle-root s3://.../bundles --model-name fraud-detector
+    python -m riskline.cli train --labelled s3://.../training_rows --bundle-root s3://.../bundles
 
 Streams run until stopped; with ``--available-now`` they drain what is there
 and exit. Restarting with the same checkpoint resumes where the last run
@@ -53,6 +52,7 @@ def _bundle(spark: SparkSession, args) -> Bundle | None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen stream or the training job."""
     parser = argparse.ArgumentParser(prog="riskline")
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("score-stream", "ingest-stream"):

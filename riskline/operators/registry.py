@@ -46,6 +46,7 @@ def register_version(spark: SparkSession, registry_path: str, model_name: str, r
 
 
 def run_path(bundle_root: str, run_id: str) -> str:
+    """Folder of one training run below a bundle root."""
     return f"{bundle_root.rstrip('/')}/runs/{run_id}"
 
 
