@@ -28,9 +28,15 @@ from riskline.functions.risk import is_missing
 AMOUNT_DECIMAL = "decimal(38,8)"
 
 
+# Width of the time buckets that split a user's rows across tasks. One minute
+# keeps a user holding a third of a month of 100 TB under 1 GB per task,
+# while a sparse user's rows fall in separate buckets either way.
+BUCKET_MS = 60_000
+
+
 def user_history(
     txns: DataFrame,
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int = BUCKET_MS,
     count_window_ms: int = HOUR_MS,
     avg_window_ms: int = DAY_MS,
     key: str = "user_id",
