@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskline.operators.prefix import running_sums_before
 
 
-def value_bucket(v: Column, lo: float, hi: float, buckets: int = 1 << 16) -> Column:
+def value_bucket(v: Column, lo: float, hi: float, buckets: int = 1 << 20) -> Column:
     """Monotone bucket of a value within [lo, hi]; values outside go to the end buckets."""
     width = (hi - lo) / buckets
     clipped = F.least(F.greatest(v, F.lit(lo)), F.lit(hi))
