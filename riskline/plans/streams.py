@@ -62,7 +62,8 @@ def payment_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 def flag_rate_windows_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event-time window counts after streaming the whole scoring topic."""
     sink = fresh_sink(spark, "flag_windows")
-    jobs.flag_rate_windows_stream(spark, topic_table(spark, root, "txn_messages"), sink, available_now=True).awaitTermination()
+    jobs.flag_rate_windows_stream(spark, topic_table(spark, root, "txn_messages"), sink, available_now=True,
+                                  partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return jobs.current_windows(read_committed(spark, sink.location))
 
 
@@ -83,7 +84,7 @@ def user_history_stream(spark: SparkSession, root: str, delay: str = "6 hours")
     """
     sink = fresh_sink(spark, "user_history")
     jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, None, delay=delay,
-                                available_now=True, score=False).awaitTermination()
+                                available_now=True, score=False, partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return read_committed(spark, sink.location)
 
 
@@ -93,7 +94,7 @@ def txn_scoring_with_history_stream(spark: SparkSession, root: str, model_name:
     bundle = latest_bundle(spark, root, model_name)
     sink = fresh_sink(spark, "history_scores")
     jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle, delay=delay,
-                                available_now=True).awaitTermination()
+                                available_now=True, partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return read_committed(spark, sink.location)
 
 

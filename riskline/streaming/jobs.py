@@ -9,6 +9,7 @@ batch's files visible exactly once.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,26 @@ class Sink:
     provider: str = "parquet"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    Spark fixes a streaming query's state partitions from
+    ``spark.sql.shuffle.partitions`` when the query first starts and keeps the
+    number in its checkpoint; this sets it for the start only.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(df: DataFrame, sink: Sink, trigger: str | None, available_now: bool, query_name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode("append").option("checkpointLocation", sink.checkpoint)
     if query_name:
@@ -146,6 +167,7 @@ def flag_rate_windows_stream(
     watermark: str = "7 days",
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly event-time windows of transactions, rule flags, large amounts and frauds.
 
@@ -183,7 +205,8 @@ def flag_rate_windows_stream(
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", sink.checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def _window_versions_schema() -> T.StructType:
@@ -255,6 +278,7 @@ def history_scoring_stream(
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     score: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream per-user history features, and optionally scores, into a table.
 
@@ -287,4 +311,5 @@ def history_scoring_stream(
         out = hist
     result = out.select(*cols)
     ensure_table(spark, sink.name, result.schema, sink.location, sink.provider)
-    return _start(result, sink, trigger, available_now)
+    with state_partitions(spark, partitions):
+        return _start(result, sink, trigger, available_now)
