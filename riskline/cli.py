@@ -7,6 +7,10 @@
     spark-submit --py-files riskline.zip riskline/cli.py ingest-stream --kafka-servers host:9092 \\
         --topic transactions --table db.payments --checkpoint s3://.../checkpoints/payments
 
+    spark-submit --py-files riskline.zip riskline/cli.py history-stream --kafka-servers host:9092 \\
+        --topic fraud-transactions --table db.history_scores --checkpoint s3://.../checkpoints/history \\
+        --bundle-root s3://.../bundles --delay "6 hours" --state-partitions 400
+
     python -m riskline.cli train --labelled s3://.../training_rows --bundle-root s3://.../bundles
 
 Streams run until stopped; with ``--available-now`` they drain what is there
@@ -55,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run the chosen stream or the training job."""
     parser = argparse.ArgumentParser(prog="riskline")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("score-stream", "ingest-stream"):
+    for name in ("score-stream", "ingest-stream", "history-stream"):
         p = sub.add_parser(name)
         p.add_argument("--topic-path")
         p.add_argument("--topic-glob")
@@ -71,10 +75,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--trigger", default=jobs.DEFAULT_TRIGGER)
         p.add_argument("--available-now", action="store_true")
-        if name == "score-stream":
+        if name in ("score-stream", "history-stream"):
             p.add_argument("--bundle-root")
             p.add_argument("--model-tables")
             p.add_argument("--model-name", default=DEFAULT_MODEL_NAME)
+        if name == "history-stream":
+            p.add_argument("--delay", default="6 hours")
+            p.add_argument("--mode", choices=["final", "arrival"], default="final")
+            p.add_argument("--state-partitions", type=int)
     t = sub.add_parser("train")
     t.add_argument("--labelled", required=True)
     t.add_argument("--bundle-root", required=True)
@@ -90,6 +98,11 @@ def main(argv: list[str] | None = None) -> None:
     sink = jobs.Sink(args.table, args.checkpoint, args.location, args.provider)
     if args.command == "score-stream":
         query = jobs.scoring_stream(spark, _topic(args), sink, _bundle(spark, args), args.trigger, args.available_now)
+    elif args.command == "history-stream":
+        query = jobs.history_scoring_stream(
+            spark, _topic(args), sink, _bundle(spark, args), delay=args.delay, mode=args.mode, trigger=args.trigger,
+            available_now=args.available_now, partitions=args.state_partitions,
+        )
     else:
         query = jobs.ingest_stream(spark, _topic(args), sink, args.trigger, args.available_now)
     query.awaitTermination()

@@ -77,3 +77,19 @@ def test_command_line_score_stream(spark, sf001):
     cli.main(args)
     cli.main(args)
     assert read_committed(spark, location).count() == read_table(spark, sf001, "txn_messages").count()
+
+
+def test_command_line_history_stream(spark, sf001):
+    from riskline import cli
+    from riskline.plans import history
+    from riskline.session import run_folder
+    from riskline.sources.catalog import read_committed
+
+    location, checkpoint = run_folder(spark, "cli-history"), run_folder(spark, "cli-history-checkpoint")
+    cli.main(["history-stream", "--topic-path", sf001, "--topic-glob", "txn_messages.parquet", "--table", "cli_runs.history",
+              "--location", location, "--checkpoint", checkpoint, "--model-tables", sf001, "--mode", "arrival",
+              "--state-partitions", "4", "--available-now"])
+    got = read_committed(spark, location)
+    assert got.count() == history.user_history_features(spark, sf001).count()
+    assert got.where("ai_risk_score < 0 OR ai_risk_score > 1").count() == 0
+    assert got.where("ml_is_anomaly <> (ai_risk_score >= 0.5)").count() == 0
