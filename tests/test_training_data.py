@@ -31,6 +31,7 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 
 
 def test_weights_golden(spark):
+    # Labels made up for the test: 10,000 normal rows and 500 fraud rows.
     rows = spark.createDataFrame([(0,)] * 10000 + [(1,)] * 500, "is_fraud int")
     from riskline.operators.training import balanced_weights
 
@@ -55,6 +56,7 @@ def test_split_is_exact(spark, data_root, folder):
 
 
 def test_split_sizes_goldens(spark):
+    # Label columns made up for the test, one with an exact 20% and one with remainders.
     rows = spark.createDataFrame([(0,)] * 10000 + [(1,)] * 500, "is_fraud int")
     got = {r["is_fraud"]: r["n_test"] for r in split_sizes(rows, "is_fraud").collect()}
     assert got == {0: 2000, 1: 100}
