@@ -92,8 +92,9 @@ def stratified_split(rows: DataFrame, label: str, test_size: float = TEST_SIZE,
     """
     sizes = split_sizes(rows, label, test_size).select(label, "n_test")
     placed = positions(collapse_copies(rows), seed, group=[label])
-    # One row per label value: broadcast it.
-    placed = placed.join(F.broadcast(sizes), [label], "left")
+    # One row per label value; adaptive execution broadcasts it when its
+    # measured size is under the broadcast threshold.
+    placed = placed.join(sizes, [label], "left")
     test_copies = F.least(F.greatest(F.col("n_test") - F.col("_before"), F.lit(0)), F.col("_copies"))
     parts = placed.select(
         "*",

@@ -64,9 +64,9 @@ def prepare(spark: SparkSession, labelled: DataFrame, run_dir: str, run_id: str,
     scaled = train.select(
         "*", *[((F.col(f).cast("double") - F.lit(stats[i][0])) / F.lit(stats[i][1])).alias(f"z{i}") for i, f in enumerate(FEATURES)]
     )
-    # One row per label value: a broadcast join.
+    # One row per label value; adaptive execution broadcasts it when small.
     weights = balanced_weights(train, "is_fraud").select("is_fraud", "weight")
-    weighted = scaled.join(F.broadcast(weights), "is_fraud")
+    weighted = scaled.join(weights, "is_fraud")
     return Prepared(run_id, run_dir, weighted, test, scaler)
 
 
