@@ -75,7 +75,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda acc: acc["n"],
     )
     n_words = F.greatest(F.col("n_words"), F.lit(1))
-    return (
+    counted = (
         docs.withColumn(body, F.coalesce(F.col(text), F.lit("")))
         .withColumn(words, F.filter(F.split(F.col(body), "[\\x20\\x09-\\x0D]+"), lambda w: w != ""))
         .withColumn(hashes, F.when(F.size(words) > WINDOW, window))
@@ -99,8 +99,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
                 "repeat_share": F.col("n_repeat_words") / n_words,
             }
         )
-        .drop(body, words, hashes, order, starts)
     )
+    # Filters on the result would be moved below the counting and repeat it for
+    # every mention of a statistic; they can't pass an expanded list.
+    new = [*STATISTICS, *FEATURES]
+    return counted.select(*[f"`{c}`" for c in docs.columns if c not in new], F.inline(F.array(F.struct(*new))))
 
 
 def base_failed() -> Column:
