@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 
 from riskline.config import DAY_MS, HOUR_MS
 
+#: 0001-01-01 and the last millisecond of 9999-12-31, in UTC.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def utc_day_number(ms: Column) -> Column:
     """Days since 1970-01-01 of an epoch-ms instant (floor, also before 1970)."""
     return F.floor(ms / F.lit(DAY_MS))
 
 
+def has_date(ms: Column) -> Column:
+    """Whether an epoch-ms instant lies in the years 1 to 9999; null has no date."""
+    return F.coalesce(ms.between(FIRST_MS, LAST_MS), F.lit(False))
+
+
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-ms instant."""
-    return F.date_from_unix_date(utc_day_number(ms).cast("int"))
+    """UTC calendar date of an epoch-ms instant; null outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.when(has_date(ms), utc_day_number(ms)).cast("int"))
 
 
 def hour_of_day(ms: Column) -> Column:

@@ -262,10 +262,9 @@ def load_run(spark: SparkSession, nodes: DataFrame, scaler: DataFrame, run_id: s
     """Load one run's scaler and forests; a part that is missing stays None."""
     if run_id is None:
         return Bundle(model_name, version, None, None, None, None, None)
-    # One bounded collect: copies of a node are dropped on the driver, and a
-    # run larger than the broadcast limit is refused before it is pulled whole.
-    pdf = nodes.where(F.col("run_id") == run_id).limit(2 * MAX_BUNDLE_NODES + 1).toPandas()
-    pdf = pdf.drop_duplicates(["forest", "tree_id", "node_id"])
+    # Copies of a node go first, so the limit only ever cuts a run that is refused below.
+    distinct = nodes.where(F.col("run_id") == run_id).dropDuplicates(["forest", "tree_id", "node_id"])
+    pdf = distinct.limit(MAX_BUNDLE_NODES + 1).toPandas()
     if len(pdf) > MAX_BUNDLE_NODES:
         raise ValueError(f"run {run_id} has more than {MAX_BUNDLE_NODES} tree nodes to broadcast")
     forest = isolation = None

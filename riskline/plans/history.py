@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.config import DEFAULT_MODEL_NAME, FEATURES
-from riskline.functions.calendar import day_of_week, hour_of_day
+from riskline.functions.calendar import day_of_week, has_date, hour_of_day
 from riskline.functions.features import with_derived_features
 from riskline.functions.risk import flag, is_missing
 from riskline.operators.history import user_history
@@ -21,7 +21,7 @@ def history_input(spark: SparkSession, root: str) -> DataFrame:
     """Decoded transactions, one per id (earliest copy), with a user and an event time."""
     decoded = decode_transactions(read_table(spark, root, "txn_messages", spread=True))
     first = keep_first(decoded, "transaction_id")
-    return first.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    return first.where(F.col("user_id").isNotNull() & has_date(F.col("timestamp")))
 
 
 def user_history_features(spark: SparkSession, root: str) -> DataFrame:

@@ -170,7 +170,8 @@ def train_and_register_models(spark: SparkSession, root: str, model_name: str =
 def register_model_version(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Register the latest bundle's forests and scaler again, as a new run and next version.
 
-    Returns the registry after the change.
+    A name without a version gets version 1 with no forests, which scorers
+    take as incomplete. Returns the registry after the change.
     """
     from riskline.operators.model import latest_versions
 
@@ -179,9 +180,10 @@ def register_model_version(spark: SparkSession, root: str, model_name: str = DEF
     given = read_table(spark, root, "model_versions")
     given.write.parquet(registry_path)
     latest = latest_versions(given.where(F.col("model_name") == model_name)).first()
+    source = latest["run_id"] if latest else None
     run_id = uuid.uuid4().hex
-    nodes = read_table(spark, root, "forest_nodes").where(F.col("run_id") == latest["run_id"]).withColumn("run_id", F.lit(run_id))
-    scaler = read_table(spark, root, "scaler_stats").where(F.col("run_id") == latest["run_id"]).withColumn("run_id", F.lit(run_id))
-    registry.save_bundle_tables(spark, bundle_root, run_id, nodes, scaler, FEATURES, {"copied_from": latest["run_id"]})
+    nodes = read_table(spark, root, "forest_nodes").where(F.col("run_id") == F.lit(source)).withColumn("run_id", F.lit(run_id))
+    scaler = read_table(spark, root, "scaler_stats").where(F.col("run_id") == F.lit(source)).withColumn("run_id", F.lit(run_id))
+    registry.save_bundle_tables(spark, bundle_root, run_id, nodes, scaler, FEATURES, {"copied_from": source})
     after = registry.register_version(spark, registry_path, model_name, run_id)
     return after.select("run_id", "model_name", "version", "status")

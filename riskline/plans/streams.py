@@ -31,10 +31,17 @@ def fresh_sink(spark: SparkSession, label: str) -> jobs.Sink:
     )
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A pattern that only ``<root>/<name>.parquet`` matches.
+
+    Streams take a plain path for a folder; a pattern may match a single file too.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def topic_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> Topic:
-    """A topic stored as ``<root>/<name>.parquet``, spread over the session's cores."""
-    return Topic(path=root, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger,
-                 spread=spark.sparkContext.defaultParallelism)
+    """A topic stored as the file or the folder ``<root>/<name>.parquet``."""
+    return Topic(path=table_pattern(root, name), max_files_per_trigger=max_files_per_trigger)
 
 
 def txn_scoring_stream_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -71,19 +78,18 @@ def score_predict_calls_stream(spark: SparkSession, root: str, model_name: str =
     """Request replies after streaming all single requests, bundle loaded once at start."""
     bundle = latest_bundle(spark, root, model_name)
     sink = fresh_sink(spark, "request_replies")
-    jobs.request_scoring_stream(spark, root, sink, bundle, glob="predict_calls.parquet", available_now=True,
-                                spread=spark.sparkContext.defaultParallelism).awaitTermination()
+    jobs.request_scoring_stream(spark, table_pattern(root, "predict_calls"), sink, bundle, available_now=True).awaitTermination()
     return read_committed(spark, sink.location)
 
 
 def user_history_stream(spark: SparkSession, root: str, delay: str = "6 hours") -> DataFrame:
-    """History features of every transaction whose history is final after streaming the topic.
+    """History features of every transaction, from what the topic held when it arrived.
 
-    A transaction is emitted once the watermark (latest event time minus
-    ``delay``) passes it; rows later than the delay are dropped.
+    When a topic comes in several micro-batches, rows that are later than the
+    latest event time so far minus ``delay`` are dropped.
     """
     sink = fresh_sink(spark, "user_history")
-    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, None, delay=delay,
+    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, None, delay=delay, mode="arrival",
                                 available_now=True, score=False, partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return read_committed(spark, sink.location)
 
@@ -93,7 +99,7 @@ def txn_scoring_with_history_stream(spark: SparkSession, root: str, model_name:
     """Transactions scored on the stream with real per-user history and the latest bundle."""
     bundle = latest_bundle(spark, root, model_name)
     sink = fresh_sink(spark, "history_scores")
-    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle, delay=delay,
+    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle, delay=delay, mode="arrival",
                                 available_now=True, partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return read_committed(spark, sink.location)
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskline.config import DAY_MS, HOUR_MS
+from riskline.functions.calendar import has_date
 
 OUTPUT = T.StructType(
     [
@@ -142,7 +143,7 @@ def user_history_stream(decoded: DataFrame, delay: str = "6 hours", mode: str =
     user or time are left out, as in the batch features.
     """
     rows = (
-        decoded.where(F.col("transaction_id").isNotNull() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        decoded.where(F.col("transaction_id").isNotNull() & F.col("user_id").isNotNull() & has_date(F.col("timestamp")))
         .withColumn("_event", F.timestamp_millis(F.col("timestamp")))
         .withWatermark("_event", delay)
         .dropDuplicatesWithinWatermark(["transaction_id"])

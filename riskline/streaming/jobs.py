@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from riskline.config import FEATURES
-from riskline.functions.calendar import day_of_week, hour_of_day
+from riskline.functions.calendar import day_of_week, has_date, hour_of_day
 from riskline.functions.features import placeholder_history, with_derived_features
 from riskline.functions.risk import flag, is_missing
 from riskline.operators.model import Bundle
@@ -178,7 +178,7 @@ def flag_rate_windows_stream(
     after a failure rewrites the same rows under the same id.
     """
     decoded = decode_transactions(read_topic_stream(spark, source), keep=())
-    rows = decoded.where(F.col("timestamp").isNotNull()).withColumn("_event", F.timestamp_millis(F.col("timestamp")))
+    rows = decoded.where(has_date(F.col("timestamp"))).withColumn("_event", F.timestamp_millis(F.col("timestamp")))
     counts = (
         rows.withWatermark("_event", watermark)
         .groupBy(F.window("_event", "1 hour").alias("w"))
@@ -199,9 +199,11 @@ def flag_rate_windows_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table_location = sink.location
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        out.write.mode("append").format(sink.provider).save(table_location)
+        out = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").format(sink.provider)
+        if sink.location:
+            out.save(sink.location)
+        else:
+            out.saveAsTable(sink.name)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", sink.checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
