@@ -79,10 +79,6 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--bundle-root")
             p.add_argument("--model-tables")
             p.add_argument("--model-name", default=DEFAULT_MODEL_NAME)
-        if name == "history-stream":
-            p.add_argument("--delay", default="6 hours")
-            p.add_argument("--mode", choices=["final", "arrival"], default="final")
-            p.add_argument("--state-partitions", type=int)
     t = sub.add_parser("train")
     t.add_argument("--labelled", required=True)
     t.add_argument("--bundle-root", required=True)
@@ -100,8 +96,7 @@ def main(argv: list[str] | None = None) -> None:
         query = jobs.scoring_stream(spark, _topic(args), sink, _bundle(spark, args), args.trigger, args.available_now)
     elif args.command == "history-stream":
         query = jobs.history_scoring_stream(
-            spark, _topic(args), sink, _bundle(spark, args), delay=args.delay, mode=args.mode, trigger=args.trigger,
-            available_now=args.available_now, partitions=args.state_partitions,
+            spark, _topic(args), sink, _bundle(spark, args), trigger=args.trigger, available_now=args.available_now
         )
     else:
         query = jobs.ingest_stream(spark, _topic(args), sink, args.trigger, args.available_now)

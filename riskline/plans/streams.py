@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskline.config import DEFAULT_MODEL_NAME
 from riskline.plans.bundle import latest_bundle
 from riskline.session import run_folder
-from riskline.sources.catalog import read_committed
+from riskline.sources.catalog import read_committed, read_committed_table
 from riskline.sources.topics import Topic
 from riskline.streaming import jobs
 
@@ -82,26 +82,21 @@ def score_predict_calls_stream(spark: SparkSession, root: str, model_name: str =
     return read_committed(spark, sink.location)
 
 
-def user_history_stream(spark: SparkSession, root: str, delay: str = "6 hours") -> DataFrame:
-    """History features of every transaction, from what the topic held when it arrived.
-
-    When a topic comes in several micro-batches, rows that are later than the
-    latest event time so far minus ``delay`` are dropped.
-    """
+def user_history_stream(spark: SparkSession, root: str) -> DataFrame:
+    """History features of every transaction, from what the topic held when it arrived."""
     sink = fresh_sink(spark, "user_history")
-    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, None, delay=delay, mode="arrival",
-                                available_now=True, score=False, partitions=spark.sparkContext.defaultParallelism).awaitTermination()
-    return read_committed(spark, sink.location)
+    source = topic_table(spark, root, "txn_messages")
+    jobs.history_scoring_stream(spark, source, sink, None, available_now=True, score=False).awaitTermination()
+    return read_committed_table(spark, sink.name)
 
 
-def txn_scoring_with_history_stream(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME,
-                                    delay: str = "6 hours") -> DataFrame:
+def txn_scoring_with_history_stream(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Transactions scored on the stream with real per-user history and the latest bundle."""
     bundle = latest_bundle(spark, root, model_name)
     sink = fresh_sink(spark, "history_scores")
-    jobs.history_scoring_stream(spark, topic_table(spark, root, "txn_messages"), sink, bundle, delay=delay, mode="arrival",
-                                available_now=True, partitions=spark.sparkContext.defaultParallelism).awaitTermination()
-    return read_committed(spark, sink.location)
+    source = topic_table(spark, root, "txn_messages")
+    jobs.history_scoring_stream(spark, source, sink, bundle, available_now=True).awaitTermination()
+    return read_committed_table(spark, sink.name)
 
 
 def scoring_source_breakdown(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:

@@ -25,13 +25,24 @@ def ensure_table(
     schema: T.StructType,
     location: str | None = None,
     provider: str = "parquet",
+    partitioned_by: str | None = None,
 ) -> None:
-    """Create the namespace and the table if they are absent; never alter one."""
+    """Create the namespace and the table if they are absent; never alter one.
+
+    A partitioned table created over a location that already has files takes
+    up the partitions found there.
+    """
     parts = name.split(".")
     if len(parts) > 1:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {provider}{where}")
+    parted = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+    is_new = not spark.catalog.tableExists(name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {provider}{parted}{where}")
+    if is_new and parted and where and provider == "parquet":
+        # Appending no rows makes the folder if it is missing.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(partitioned_by).parquet(location)
+        spark.catalog.recoverPartitions(name)
 
 
 def read_committed(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:

@@ -1,161 +1,55 @@
-"""Per-user history features on a stream, with state bounded by the watermark.
+"""Per-user history features for the transactions of one micro-batch.
 
-Spark does not allow range windows on streaming DataFrames, so the features
-are kept per user with ``applyInPandasWithState``. A user's state holds the
-(time, amount) of their rows from the last 24 hours before the watermark,
-plus rows not yet emitted. In ``final`` mode a row is emitted once the
-watermark passes its time, so any disorder within the watermark delay still
-gives exactly the batch answer; rows later than that are dropped by Spark's
-watermark filter. In ``arrival`` mode a row is emitted in the micro-batch it
-arrives in, with the history known at that moment. Idle users expire through
-event-time timeouts, so state never outlives the 24-hour window.
+The table that a stream writes is also its memory: earlier transactions of
+the last 24 hours are read back from it, so no user's history is held in
+streaming state and no transaction is too late to be scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from riskline.config import DAY_MS, HOUR_MS
-from riskline.functions.calendar import has_date
+from riskline.config import DAY_MS
+from riskline.functions.calendar import has_date, utc_date
+from riskline.operators.history import user_history
+from riskline.operators.messages import keep_first
 
-OUTPUT = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("is_fraud", T.BooleanType()),
-        T.StructField("tx_per_user_last_1h", T.LongType()),
-        T.StructField("avg_amount_last_24h", T.DoubleType()),
-        T.StructField("_amount_nan", T.BooleanType()),
-        T.StructField("_avg_nan", T.BooleanType()),
-    ]
-)
+#: Stored rows are matched to a batch by user and quarter of a day, which
+#: spreads a heavy user's rows over several tasks.
+QUARTER_MS = DAY_MS // 4
+COLUMNS = ["transaction_id", "user_id", "timestamp", "amount"]
 
-STATE = T.StructType(
-    [
-        T.StructField("ts", T.ArrayType(T.LongType())),
-        T.StructField("amount", T.ArrayType(T.DoubleType())),
-        T.StructField("pending_ids", T.ArrayType(T.StringType())),
-        T.StructField("pending_ts", T.ArrayType(T.LongType())),
-        T.StructField("pending_amount", T.ArrayType(T.DoubleType())),
-        T.StructField("pending_fraud", T.ArrayType(T.BooleanType())),
-        T.StructField("pending_null", T.ArrayType(T.BooleanType())),
-    ]
-)
 
+def first_seen(batch: DataFrame) -> DataFrame:
+    """The batch's transactions, one row per id, with ``event_day``.
 
-def history_of(ts_all: np.ndarray, amt_all: np.ndarray, t: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hour counts and 24-hour averages at times ``t`` from a user's rows, by binary search."""
-    order = np.argsort(ts_all, kind="stable")
-    ts_sorted, amt_sorted = ts_all[order], amt_all[order]
-    clean = ~np.isnan(amt_sorted)
-    c_clean = np.concatenate([[0], np.cumsum(clean)])
-    s_clean = np.concatenate([[0.0], np.cumsum(np.where(clean, amt_sorted, 0.0))])
-    upto_t = np.searchsorted(ts_sorted, t, side="right")
-    upto_hour_ago = np.searchsorted(ts_sorted, t - HOUR_MS, side="right")
-    count = upto_t - upto_hour_ago
-    hi = np.searchsorted(ts_sorted, t - 1, side="right")
-    lo = np.searchsorted(ts_sorted, t - DAY_MS - 1, side="right")
-    n = c_clean[hi] - c_clean[lo]
-    s = s_clean[hi] - s_clean[lo]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        avg = np.where(n > 0, s / np.maximum(n, 1), own)
-    return count.astype(np.int64), avg
-
-
-def _update(mode: str):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.exists:
-            ts, amt, p_id, p_ts, p_amt, p_fraud, p_null = state.get
-            ts, amt = np.array(ts, dtype=np.int64), np.array(amt, dtype=np.float64)
-            p_id, p_ts = list(p_id), np.array(p_ts, dtype=np.int64)
-            p_amt, p_fraud, p_null = np.array(p_amt, dtype=np.float64), list(p_fraud), list(p_null)
-        else:
-            ts, amt = np.zeros(0, np.int64), np.zeros(0, np.float64)
-            p_id, p_ts, p_amt, p_fraud, p_null = [], np.zeros(0, np.int64), np.zeros(0, np.float64), [], []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                new_ts = pdf["timestamp"].to_numpy(dtype=np.int64)
-                new_amt = pdf["amount"].to_numpy(dtype=np.float64, na_value=np.nan)
-                ts, amt = np.concatenate([ts, new_ts]), np.concatenate([amt, new_amt])
-                p_id += pdf["transaction_id"].tolist()
-                p_ts = np.concatenate([p_ts, new_ts])
-                p_amt = np.concatenate([p_amt, new_amt])
-                p_fraud += pdf["is_fraud"].tolist()
-                p_null += pdf["_amount_null"].tolist()
-        watermark = state.getCurrentWatermarkMs()
-        ready = np.ones(len(p_ts), bool) if mode == "arrival" else p_ts <= watermark
-        out = []
-        if ready.any():
-            count, avg = history_of(ts, amt, p_ts[ready], p_amt[ready])
-            idx = np.flatnonzero(ready)
-            # NaN leaves pandas as null, so NaN values travel as flags and are
-            # restored in Spark; a null amount with no history stays null.
-            was_null = np.array([bool(p_null[i]) for i in idx], dtype=bool)
-            amount_nan = np.isnan(p_amt[ready]) & ~was_null
-            avg_nan = np.isnan(avg) & ~was_null
-            out.append(pd.DataFrame({
-                "transaction_id": [p_id[i] for i in idx],
-                "user_id": user,
-                "timestamp": p_ts[ready],
-                "amount": p_amt[ready],
-                "is_fraud": [p_fraud[i] for i in idx],
-                "tx_per_user_last_1h": count,
-                "avg_amount_last_24h": avg,
-                "_amount_nan": amount_nan,
-                "_avg_nan": avg_nan,
-            }))
-        keep_p = ~ready
-        p_id = [p_id[i] for i in np.flatnonzero(keep_p)]
-        p_fraud = [p_fraud[i] for i in np.flatnonzero(keep_p)]
-        p_null = [p_null[i] for i in np.flatnonzero(keep_p)]
-        p_ts, p_amt = p_ts[keep_p], p_amt[keep_p]
-        # Rows still to come are newer than the watermark, so rows more than a
-        # day older than it can no longer fall in any of their windows.
-        horizon = watermark - DAY_MS - 1
-        keep = (ts >= horizon) | np.isin(ts, p_ts)
-        ts, amt = ts[keep], amt[keep]
-        if len(ts) == 0 and len(p_ts) == 0:
-            state.remove()
-        else:
-            state.update((ts.tolist(), [None if np.isnan(a) else float(a) for a in amt], p_id, p_ts.tolist(),
-                          [None if np.isnan(a) else float(a) for a in p_amt], p_fraud, p_null))
-            wake = int(p_ts.min()) if len(p_ts) else int(ts.max()) + DAY_MS + 1
-            state.setTimeoutTimestamp(max(wake, watermark + 1))
-        yield from out
-
-    return update
+    Rows without id, user or a time that has a date are left out, as in the
+    batch features.
+    """
+    first = keep_first(batch.select("msg_offset", *COLUMNS), "transaction_id")
+    return first.where(F.col("user_id").isNotNull() & has_date(F.col("timestamp"))).select(
+        *COLUMNS, utc_date(F.col("timestamp")).alias("event_day")
+    )
 
 
-def user_history_stream(decoded: DataFrame, delay: str = "6 hours", mode: str = "final") -> DataFrame:
-    """History features per transaction on a stream of decoded transactions.
+def with_stored_history(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """History features of the ``rows`` that ``stored`` doesn't have yet.
 
-    Repeated transaction ids are dropped within the watermark; rows without a
-    user or time are left out, as in the batch features.
+    ``rows`` comes from ``first_seen``, and ``stored`` holds the transactions
+    of earlier batches with their ``event_day``. A transaction's features
+    count what has arrived by now, its own batch included, so without late
+    arrivals they equal the batch features. Repeats are recognised by id and
+    event day. Only the days of ``rows`` and the days before them are read.
     """
-    rows = (
-        decoded.where(F.col("transaction_id").isNotNull() & F.col("user_id").isNotNull() & has_date(F.col("timestamp")))
-        .withColumn("_event", F.timestamp_millis(F.col("timestamp")))
-        .withWatermark("_event", delay)
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-        .select("user_id", "transaction_id", "timestamp", "amount", "is_fraud", F.col("amount").isNull().alias("_amount_null"), "_event")
-    )
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        _update(mode), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    nan = F.lit(float("nan"))
-    return out.select(
-        "transaction_id", "user_id", "timestamp",
-        F.when(F.col("_amount_nan"), nan).otherwise(F.col("amount")).alias("amount"),
-        "is_fraud", "tx_per_user_last_1h",
-        F.when(F.col("_avg_nan"), nan).otherwise(F.col("avg_amount_last_24h")).alias("avg_amount_last_24h"),
-    )
+    days = {r[0] for r in rows.select("event_day").distinct().collect()}
+    before = {day - datetime.timedelta(days=1) for day in days if day > datetime.date.min}
+    near = stored.where(F.col("event_day").isin(sorted(days | before)))
+    new = rows.join(near.select("transaction_id", "event_day"), ["transaction_id", "event_day"], "left_anti")
+    quarter = F.floor(F.col("timestamp") / F.lit(QUARTER_MS))
+    wanted = rows.select("user_id", F.explode(F.sequence(quarter - 4, quarter)).alias("quarter")).distinct()
+    known = near.select(*COLUMNS, quarter.alias("quarter")).join(wanted, ["user_id", "quarter"], "left_semi")
+    both = new.select(*COLUMNS, F.lit(True).alias("is_new")).unionByName(known.select(*COLUMNS, F.lit(False).alias("is_new")))
+    return user_history(both).where("is_new").drop("is_new").withColumn("event_day", utc_date(F.col("timestamp")))

@@ -24,9 +24,10 @@ from riskline.functions.risk import flag, is_missing
 from riskline.operators.model import Bundle
 from riskline.operators.scoring import stored_score, with_model_parts
 from riskline.schemas import CALLS, PAYMENT, SCORED
-from riskline.sources.catalog import ensure_table
+from riskline.sources.catalog import ensure_table, read_committed_table
 from riskline.sources.messages import decode_payments, decode_transactions
 from riskline.sources.topics import Topic, read_topic_stream
+from riskline.streaming.history import first_seen, with_stored_history
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -270,48 +271,61 @@ def request_scoring_stream(
     return _start(scored, sink, trigger, available_now)
 
 
+def with_history_scores(spark: SparkSession, rows: DataFrame, bundle: Bundle | None) -> DataFrame:
+    """Add ``ai_risk_score`` and ``ml_is_anomaly`` to transactions that have their history features.
+
+    The model scores when the bundle is complete and no feature is missing;
+    otherwise the amount rule does.
+    """
+    ts = F.col("timestamp")
+    feats = with_derived_features(rows.withColumn("hour", hour_of_day(ts)).withColumn("day_of_week", day_of_week(ts)))
+    use_model = bundle is not None and bundle.complete
+    if use_model:
+        feats = with_model_parts(spark, feats, bundle)
+        missing = F.lit(False)
+        for f in FEATURES:
+            missing = missing | is_missing(F.col(f).cast("double"))
+        rf, raw = F.when(~missing, F.col("_rf")), F.when(~missing, F.col("_raw"))
+    else:
+        rf = raw = F.lit(None).cast("double")
+    scored = feats.withColumn("ai_risk_score", stored_score(rf, raw, F.col("amount"), use_model))
+    return scored.select(*rows.columns, "ai_risk_score", flag(F.col("ai_risk_score")).alias("ml_is_anomaly"))
+
+
 def history_scoring_stream(
     spark: SparkSession,
     source: Topic,
     sink: Sink,
     bundle: Bundle | None,
-    delay: str = "6 hours",
-    mode: str = "final",
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     score: bool = True,
-    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Stream per-user history features, and optionally scores, into a table.
+    """Stream per-user history features, and optionally scores, into a table kept by event day.
 
-    Features are the amount, UTC hour and weekday of the event time and the
-    user's real last-hour count and 24-hour average. The model scores when the
-    bundle is complete and no feature is missing; otherwise the amount rule.
+    Every transaction with an id, a user and a time comes out once, in the
+    micro-batch it arrives in and however late that is. The table itself holds
+    the history, and rows it already has are not written again, so a batch
+    that is repeated after a failure only adds what is missing.
     """
-    from riskline.streaming.history import user_history_stream
-
-    decoded = decode_transactions(read_topic_stream(spark, source), keep=())
-    hist = user_history_stream(decoded, delay, mode)
-    cols = ["transaction_id", "user_id", "timestamp", "tx_per_user_last_1h", "avg_amount_last_24h"]
+    schema = "transaction_id string, user_id string, timestamp long, amount double, tx_per_user_last_1h long, avg_amount_last_24h double"
     if score:
-        ts = F.col("timestamp")
-        feats = with_derived_features(hist.withColumn("hour", hour_of_day(ts)).withColumn("day_of_week", day_of_week(ts)))
-        use_model = bundle is not None and bundle.complete
-        if use_model:
-            feats = with_model_parts(spark, feats, bundle)
-            missing = F.lit(False)
-            for f in FEATURES:
-                missing = missing | is_missing(F.col(f).cast("double"))
-            rf, raw = F.when(~missing, F.col("_rf")), F.when(~missing, F.col("_raw"))
-        else:
-            rf = raw = F.lit(None).cast("double")
-        out = feats.withColumn("ai_risk_score", stored_score(rf, raw, F.col("amount"), use_model)).withColumn(
-            "ml_is_anomaly", flag(F.col("ai_risk_score"))
-        )
-        cols = cols + ["ai_risk_score", "ml_is_anomaly"]
-    else:
-        out = hist
-    result = out.select(*cols)
-    ensure_table(spark, sink.name, result.schema, sink.location, sink.provider)
-    with state_partitions(spark, partitions):
-        return _start(result, sink, trigger, available_now)
+        schema += ", ai_risk_score double, ml_is_anomaly boolean"
+    table = T.StructType.fromDDL(schema + ", event_day date")
+    ensure_table(spark, sink.name, table, sink.location, sink.provider, partitioned_by="event_day")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = first_seen(batch).persist()
+        try:
+            out = with_stored_history(rows, read_committed_table(session, sink.name))
+            if score:
+                out = with_history_scores(session, out, bundle)
+            out.select(*table.names).write.mode("append").insertInto(sink.name)
+        finally:
+            rows.unpersist()
+
+    decoded = decode_transactions(read_topic_stream(spark, source))
+    writer = decoded.writeStream.option("checkpointLocation", sink.checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
+    return writer.start()

@@ -87,8 +87,7 @@ def test_command_line_history_stream(spark, sf001):
 
     location, checkpoint = run_folder(spark, "cli-history"), run_folder(spark, "cli-history-checkpoint")
     cli.main(["history-stream", "--topic-path", sf001, "--topic-glob", "txn_messages.parquet", "--table", "cli_runs.history",
-              "--location", location, "--checkpoint", checkpoint, "--model-tables", sf001, "--mode", "arrival",
-              "--state-partitions", "4", "--available-now"])
+              "--location", location, "--checkpoint", checkpoint, "--model-tables", sf001, "--available-now"])
     got = read_committed(spark, location)
     assert got.count() == history.user_history_features(spark, sf001).count()
     assert got.where("ai_risk_score < 0 OR ai_risk_score > 1").count() == 0

@@ -1,57 +1,70 @@
-"""Streaming history equals the batch history once every row is final."""
+"""The history stream against the batch features and a plain count."""
 
 from __future__ import annotations
 
-import math
+import json
 
-from pyspark.sql import functions as F
+import pytest
 
 from riskline.plans import history, streams
 from riskline.session import run_folder
-from riskline.sources.catalog import read_committed
-from riskline.sources.tables import read_table
+from riskline.sources.catalog import read_committed_table
 from riskline.sources.topics import Topic
 from riskline.streaming import jobs
 from tests.test_streams import _split_topic
 
+HOUR = 3_600_000
 
-def test_stream_history_equals_batch(spark, sf001):
-    parts = _split_topic(spark, sf001, 4)
+
+def _stream(spark, folder, sink):
+    source = Topic(path=folder, max_files_per_trigger=1)
+    jobs.history_scoring_stream(spark, source, sink, None, available_now=True, score=False).awaitTermination()
+    return read_committed_table(spark, sink.name)
+
+
+def test_one_batch_equals_the_batch_features(spark, sf001):
+    def features(df):
+        return {r["transaction_id"]: (r["tx_per_user_last_1h"], repr(r["avg_amount_last_24h"])) for r in df.collect()}
+
+    got, expected = streams.user_history_stream(spark, sf001), history.user_history_features(spark, sf001)
+    assert got.count() == expected.count()
+    assert features(got) == features(expected)
+
+
+def test_every_transaction_comes_out_once_over_several_batches(spark, sf001):
     live = run_folder(spark, "live-topic")
-    for p in parts:
-        spark.read.parquet(p).write.mode("append").parquet(live)
-    # A made-up message far in the future moves the watermark past every real row.
-    topic = read_table(spark, sf001, "txn_messages")
-    flush = topic.limit(1).select(
-        F.lit(10**12).alias("msg_offset"), "msg_partition", "published_at",
-        F.encode(F.lit('{"transaction_id":"flush","user_id":"flush","amount":1.0,"timestamp":4102444800000}'), "UTF-8").alias("value"),
-    )
-    sink = streams.fresh_sink(spark, "hist_test")
-    src = Topic(path=live, max_files_per_trigger=1)
-    jobs.history_scoring_stream(spark, src, sink, None, delay="5 days", available_now=True, score=False).awaitTermination()
-    flush.write.mode("append").parquet(live)
-    jobs.history_scoring_stream(spark, src, sink, None, delay="5 days", available_now=True, score=False).awaitTermination()
-    got = {r["transaction_id"]: (r["tx_per_user_last_1h"], r["avg_amount_last_24h"])
-           for r in read_committed(spark, sink.location).collect()}
-    expected = {r["transaction_id"]: (r["tx_per_user_last_1h"], r["avg_amount_last_24h"])
-                for r in history.user_history_features(spark, sf001).collect()}
-    assert got.keys() == expected.keys()
-    for k, (n, a) in expected.items():
-        gn, ga = got[k]
-        assert gn == n, k
-        if a is None or ga is None:
-            assert a is None and ga is None, (k, a, ga)
-        else:
-            assert (math.isnan(a) and math.isnan(ga)) or abs(a - ga) <= 1e-9 * max(1.0, abs(a)), (k, a, ga)
-
-
-def test_arrival_mode_emits_every_row_once(spark, sf001):
-    sink = streams.fresh_sink(spark, "hist_arrival")
-    src = streams.topic_table(spark, sf001, "txn_messages")
-    jobs.history_scoring_stream(spark, src, sink, None, delay="5 days", mode="arrival", available_now=True, score=False).awaitTermination()
-    got = read_committed(spark, sink.location)
-    expected = history.user_history_features(spark, sf001)
-    assert got.count() == expected.count() == got.select("transaction_id").distinct().count()
-    # With the whole topic in one micro-batch every row sees its full history.
-    exp = {r["transaction_id"]: r["tx_per_user_last_1h"] for r in expected.collect()}
-    assert all(exp[r["transaction_id"]] == r["tx_per_user_last_1h"] for r in got.collect())
+    sink = streams.fresh_sink(spark, "history_parts")
+    for part in _split_topic(spark, sf001, 3):
+        spark.read.parquet(part).coalesce(1).write.mode("append").parquet(live)
+        got = _stream(spark, live, sink)
+    ids = [r[0] for r in got.select("transaction_id").collect()]
+    expected = {r[0] for r in history.user_history_features(spark, sf001).select("transaction_id").collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == expected
+
+
+def test_late_and_repeated_messages(spark):
+    # Made-up messages, (id, user, amount, hours since 2024-03-05 00:00 UTC), in three micro-batches.
+    start = 1_709_596_800_000
+    batches = [
+        [("a", "u", 10.0, 1), ("b", "u", 20.0, 1.5), ("x", "v", 5.0, 1)],
+        [("c", "u", 60.0, 25), ("b", "u", 20.0, 1.5), ("d", "u", 1.0, 400)],
+        [("e", "u", 40.0, 1.75), ("f", "u", 7.0, 26)],
+    ]
+    live = run_folder(spark, "made-up-topic")
+    sink = streams.fresh_sink(spark, "history_late")
+    for number, rows in enumerate(batches):
+        messages = [
+            (10 * number + i, json.dumps({"transaction_id": t, "user_id": u, "amount": a, "timestamp": int(start + h * HOUR)}).encode())
+            for i, (t, u, a, h) in enumerate(rows)
+        ]
+        df = spark.createDataFrame(messages, "msg_offset long, value binary")
+        df.selectExpr("msg_offset", "0 AS msg_partition", "timestamp '2024-03-05' AS published_at", "value").coalesce(1).write.mode(
+            "append"
+        ).parquet(live)
+        out = _stream(spark, live, sink)
+    got = {r["transaction_id"]: (r["tx_per_user_last_1h"], r["avg_amount_last_24h"]) for r in out.collect()}
+    assert out.count() == len(got) == 7
+    assert got.pop("f") == (1, pytest.approx(60.0))  # the hour before excludes its lower bound
+    assert got == {
+        "a": (1, 10.0), "b": (2, 10.0), "x": (1, 5.0), "c": (1, 15.0), "d": (1, 1.0), "e": (3, 15.0),
+    }
