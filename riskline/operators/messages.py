@@ -26,11 +26,6 @@ def keep_first(df: DataFrame, key: str, order: str = "msg_offset") -> DataFrame:
     return best.select(key, *[F.col("_first." + c).alias(c) for c in [order] + rest])
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def quarantine_reasons(decoded: DataFrame) -> DataFrame:
     """Messages that cannot be scored as they stand, with the first reason.
 

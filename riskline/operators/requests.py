@@ -5,7 +5,7 @@ tx_per_user_last_1h and avg_amount_last_24h. A missing key takes its default;
 a key that is present but null, non-numeric, or not finite is an error, and
 so is an average of -1 (it would divide by zero). Numbers and numeric strings
 pass; integer fields truncate numbers toward zero but accept only integer
-text in strings. Parsing into VARIANT tells a missing key from an explicit
+text in strings. Of a repeated key the last value counts. Parsing into VARIANT tells a missing key from an explicit
 null and keeps each value's JSON type.
 """
 
@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskline.config import REQUEST_DEFAULTS, REQUEST_FIELDS
+from riskline.sources.messages import one_object
 
 DOUBLE_FIELDS = ["amount", "avg_amount_last_24h"]
 INT_FIELDS = ["hour", "day_of_week", "tx_per_user_last_1h"]
@@ -23,6 +25,8 @@ INT_FIELDS = ["hour", "day_of_week", "tx_per_user_last_1h"]
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Integer text, optionally signed, with optional surrounding spaces.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# An object without keys.
+NO_KEYS = r"^\s*\{\s*\}\s*$"
 
 NUMERIC_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
@@ -41,12 +45,14 @@ def parse_requests(df: DataFrame, text: str, empty_is_error: bool = True, keep:
     extracted once per row, however often later expressions refer to it.
     """
     keep = list(keep)
-    parsed = df.select(*keep, F.try_parse_json(F.col(text)).alias("_v"), F.json_object_keys(F.col(text)).alias("_keys"))
-    fields = parsed.select(
-        *keep, "_v", "_keys", *[F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_x_{n}") for n in REQUEST_FIELDS]
+    schema = T.StructType([T.StructField(n, T.VariantType()) for n in REQUEST_FIELDS])
+    parsed = df.select(*keep, one_object(F.col(text), schema).alias("_all"), F.col(text).rlike(NO_KEYS).alias("_empty"))
+    first = parsed.select(*keep, "_empty", F.when(F.size("_all") == 2, F.get("_all", F.lit(0))).alias("_v"))
+    fields = first.select(
+        *keep, F.col("_v").isNotNull().alias("_object"), "_empty", *[F.col(f"_v.{n}").alias(f"_x_{n}") for n in REQUEST_FIELDS]
     )
     typed = fields.select(
-        *keep, "_v", "_keys",
+        *keep, "_object", "_empty",
         *[c for n in REQUEST_FIELDS for c in (
             F.col(f"_x_{n}").isNotNull().alias(f"_p_{n}"),
             F.coalesce(F.is_variant_null(F.col(f"_x_{n}")), F.lit(False)).alias(f"_n_{n}"),
@@ -67,7 +73,7 @@ def parse_requests(df: DataFrame, text: str, empty_is_error: bool = True, keep:
         return F.when(numeric, from_number).when(typ == "STRING", from_text)
 
     values = typed.select(
-        *keep, "_v", "_keys",
+        *keep, "_object", "_empty",
         *[F.col(f"_p_{n}") for n in REQUEST_FIELDS],
         *[F.col(f"_n_{n}") for n in REQUEST_FIELDS],
         *[value(n).alias(f"_val_{n}") for n in REQUEST_FIELDS],
@@ -86,15 +92,15 @@ def parse_requests(df: DataFrame, text: str, empty_is_error: bool = True, keep:
         *keep,
         *filled.values(),
         F.when(present["avg_amount_last_24h"], F.col("_val_avg_amount_last_24h")).alias("_avg_given"),
-        (F.col("_v").isNotNull() & F.col("_keys").isNotNull()).alias("_object"),
-        F.size(F.col("_keys")).alias("_n_keys"),
+        "_object",
+        "_empty",
         any_null.alias("_any_null"),
         any_bad.alias("_any_bad"),
         present["avg_amount_last_24h"].alias("_avg_present"),
     ).withColumn("avg_amount_last_24h", F.when(F.col("_avg_present"), F.col("_avg_given")).otherwise(F.col("amount")))
     cause = F.when(~F.col("_object"), F.lit("not_object"))
     if empty_is_error:
-        cause = cause.when(F.col("_n_keys") == 0, F.lit("empty"))
+        cause = cause.when(F.col("_empty"), F.lit("empty"))
     cause = (
         cause.when(F.col("_any_null"), F.lit("null_value"))
         .when(F.col("_any_bad"), F.lit("bad_value"))
@@ -120,16 +126,25 @@ def explode_instances(calls: DataFrame, body: str = "body", keep=("call_id",)) -
     has a null or empty list gives one row with null position and instance
     and ``is_error`` true.
     """
-    texts = F.from_json(F.col(body), "struct<instances: array<string>>").getField("instances")
-    kinds = F.from_json(F.col(body), "struct<instances: array<variant>>").getField("instances")
-    good = F.coalesce(F.size(texts) > 0, F.lit(False))
-    zipped = F.when(good, F.arrays_zip(texts.alias("t"), kinds.alias("v")))
-    rows = calls.select(*keep, good.alias("_good"), F.posexplode_outer(zipped).alias("position", "_e"))
+
+    def instances(kind: T.DataType):
+        return one_object(F.col(body), T.StructType([T.StructField("instances", T.ArrayType(kind))]))
+
+    parsed = calls.select(*keep, instances(T.StringType()).alias("_t"), instances(T.VariantType()).alias("_v"))
+    # An object with a repeated key has no variant, and then no element of its list has.
+    lists = parsed.select(
+        *keep,
+        F.when(F.size("_t") == 2, F.get("_t", F.lit(0)).getField("instances")).alias("t"),
+        F.coalesce(F.get("_v", F.lit(0)).getField("instances"), F.array().cast("array<variant>")).alias("v"),
+    )
+    good = F.coalesce(F.size("t") > 0, F.lit(False))
+    zipped = F.when(good, F.arrays_zip("t", "v"))
+    rows = lists.select(*keep, good.alias("_good"), F.posexplode_outer(zipped).alias("position", "_e"))
     typ = F.schema_of_variant(F.col("_e.v"))
     # Strings and nulls come back unquoted from the text array; write their JSON.
     text = (
         F.when(F.col("_e").isNull(), F.lit(None).cast("string"))
-        .when(F.col("_e.v").isNull() | (typ == "VOID"), F.lit("null"))
+        .when(F.col("_e.t").isNull() | (typ == "VOID"), F.lit("null"))
         .when(typ == "STRING", F.to_json(F.col("_e.v")))
         .otherwise(F.col("_e.t"))
     )

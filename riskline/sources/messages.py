@@ -20,6 +20,17 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def one_object(text: Column, schema: T.StructType) -> Column:
+    """A list of two structs, the first from ``text``, if ``text`` is one JSON object.
+
+    Spark's parser stops at the end of the first value. Inside a list with an
+    empty object after it, anything that follows the text's object makes the
+    list malformed or changes its length. Of repeated keys the last counts.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+
+
 def decode_messages(
     df: DataFrame,
     schema: T.StructType,
@@ -29,16 +40,19 @@ def decode_messages(
 ) -> DataFrame:
     """Parse ``value`` against ``schema`` and flatten, keeping the ``keep`` columns.
 
-    The JSON parse runs once per row; Catalyst prunes its schema to the fields
-    a query reads. With ``object_flag``, an ``_object`` column tells whether
-    the message is one well-formed JSON object at all.
+    With ``object_flag``, an ``_object`` column tells whether the message is
+    one well-formed JSON object at all. An infinite number is null.
     """
-    text = message_text(F.col(value))
-    cols = [*keep, F.from_json(text, schema).alias("_m")]
-    if object_flag:
-        cols.append(F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)).alias("_object"))
-    out = df.select(*cols).select(*keep, *[F.col("_m." + f.name).alias(f.name) for f in schema.fields], *(["_object"] if object_flag else []))
-    return out
+    # Filters on the fields can't pass the explode, so the parse isn't repeated for them.
+    parsed = df.select(*keep, one_object(message_text(F.col(value)), schema).alias("_all"))
+    rows = parsed.select(*keep, F.explode_outer(F.when(F.size("_all") == 2, F.slice("_all", 1, 1))).alias("_m"))
+    fields = []
+    for f in schema.fields:
+        field = F.col("_m." + f.name)
+        if isinstance(f.dataType, T.DoubleType):
+            field = F.when(F.abs(field) != F.lit(float("inf")), field)
+        fields.append(field.alias(f.name))
+    return rows.select(*keep, *fields, *([F.col("_m").isNotNull().alias("_object")] if object_flag else []))
 
 
 def decode_transactions(df: DataFrame, keep=("msg_offset",), object_flag: bool = False) -> DataFrame:

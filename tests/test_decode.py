@@ -81,3 +81,33 @@ def test_decode_matches_plain_python(spark, data_root, folder, table, fields, de
     bad = [(k, got[k], brute_force(v, fields)) for k, v in raw.items()
            if not all(_same(a, b) for a, b in zip(got[k], brute_force(v, fields)))]
     assert not bad, bad[:5]
+
+
+def test_only_one_whole_object_counts(spark):
+    # Made-up malformed messages beside two good ones.
+    texts = {
+        '{"transaction_id":"t","amount":2.5}': (True, "t", 2.5),
+        ' {"transaction_id":"t","transaction_id":"u"}\n': (True, "u", None),
+        '{"transaction_id":"t","amount":"Infinity"}': (True, "t", None),
+        '{"transaction_id":"t","amount":"-INF"}': (True, "t", None),
+        "{}": (True, None, None),
+        '{"transaction_id":"t"} xyz': (False, None, None),
+        '{"transaction_id":"t"}{"transaction_id":"u"}': (False, None, None),
+        '{"transaction_id":"t"},{"transaction_id":"u"}': (False, None, None),
+        '{"transaction_id":"t"}]': (False, None, None),
+        "{'transaction_id':'t'}": (False, None, None),
+        '[{"transaction_id":"t"}]': (False, None, None),
+        "null": (False, None, None),
+        "": (False, None, None),
+    }
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "msg_offset long, value binary")
+    got = decode_transactions(df, object_flag=True).orderBy("msg_offset").collect()
+    assert [(r["_object"], r["transaction_id"], r["amount"]) for r in got] == list(texts.values())
+
+
+def test_filters_do_not_repeat_the_parse(spark, sf001):
+    from riskline.plans import messages
+
+    for job in (messages.quarantine_bad_txn_messages, messages.message_lateness_report):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") <= 1

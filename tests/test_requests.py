@@ -154,3 +154,23 @@ def test_batch_unnesting_and_instance_errors(spark, data_root, folder):
             assert summary[call_id]["instances"] == len(rows)
             assert summary[call_id]["failed"] == sum(r["error"] is not None for r in rows)
             assert summary[call_id]["flagged"] == sum(bool(r["is_anomaly"]) for r in rows)
+
+
+def test_repeated_keys_and_trailing_text(spark):
+    from riskline.operators.requests import explode_instances, normalize_requests
+
+    # Made-up request bodies.
+    bodies = ['{"amount":1,"amount":2}', '{"amount":5} xyz', "{ }", '{"amount":5}']
+    calls = spark.createDataFrame(list(enumerate(bodies)), "call_id int, body string")
+    got = [(r["amount"], r["cause"]) for r in normalize_requests(calls).orderBy("call_id").collect()]
+    assert got == [(2.0, "ok"), (None, "not_object"), (None, "empty"), (5.0, "ok")]
+
+    batches = ['{"instances":[{"amount":1},{"amount":1,"amount":2},null,{"hour":3}]}', '{"instances":[{"amount":1}]} xyz']
+    calls = spark.createDataFrame(list(enumerate(batches)), "call_id int, body string")
+    rows = explode_instances(calls).orderBy("call_id", "position")
+    assert [tuple(r) for r in rows.collect()] == [
+        (0, 0, '{"amount":1}', False), (0, 1, '{"amount":1,"amount":2}', False), (0, 2, "null", False),
+        (0, 3, '{"hour":3}', False), (1, None, None, True),
+    ]
+    typed = normalize_requests(rows.where("NOT is_error"), "instance", keep=("position",)).orderBy("position")
+    assert [r["amount"] for r in typed.collect()] == [1.0, 2.0, None, 0.0]
