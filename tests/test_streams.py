@@ -150,3 +150,12 @@ def test_scoring_source_breakdown(spark, sf001, latest):
         F.col("score_source") != "rule").count() == 0
     assert scored.where((F.col("score_source") == "model") != F.col("ai_risk_score").isNotNull() & F.col("timestamp").isNotNull()
                         & F.col("amount").isNotNull() & ~F.isnan("amount")).count() == 0
+
+
+def test_windows_into_a_catalog_table_without_location(spark, sf001):
+    kept = streams.fresh_sink(spark, "windows_managed")
+    sink = jobs.Sink(kept.name, kept.checkpoint)
+    jobs.flag_rate_windows_stream(spark, streams.topic_table(spark, sf001, "txn_messages"), sink, available_now=True,
+                                  partitions=4).awaitTermination()
+    got = jobs.current_windows(spark.table(sink.name)).collect()
+    assert sorted(got) == sorted(streams.flag_rate_windows_stream(spark, sf001).collect())
