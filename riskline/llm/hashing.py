@@ -58,3 +58,13 @@ def difference_cover(period: int) -> list[int]:
             if len({(a - b) % period for a in cover for b in cover}) == period:
                 return list(cover)
     return [0]
+
+
+def replace_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """``texts`` with every byte looked up in ``table``; a null text becomes empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or offsets[0] == offsets[-1]:
+        return texts
+    data = memoryview(texts.buffers()[2])[offsets[0] : offsets[-1]].tobytes().translate(table)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))

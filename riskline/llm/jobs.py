@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm import bpe, chat, contamination, html_text, quality, sharding, simhash, substrings, tokens, warc
+from riskline.llm import (
+    bpe,
+    chat,
+    contamination,
+    divergence,
+    filter_audit,
+    html_text,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    tokens,
+    warc,
+)
 from riskline.session import run_folder
 from riskline.sources.tables import read_table
 
@@ -85,3 +99,29 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation that no longer one continues, as one training text."""
     return chat.render_chats(read_table(spark, root, "conversations"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document has e-mail and IP addresses, card and phone numbers, disguised ones included.
+
+    The counts and the digest cover what plain patterns find; ``spans`` lists everything.
+    """
+    found = personal_data.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    plain = F.filter("personal_data", lambda x: ~x["disguised"])
+    kinds = F.transform(plain, lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.listed(plain), 256).alias("base_sha256"),
+        personal_data.listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def vocabulary_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's use of words departs from other sources and from its language."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in every order, per language."""
+    rows = filter_audit.with_failures(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return filter_audit.audit_filters(rows)
