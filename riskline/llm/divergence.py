@@ -1,19 +1,22 @@
 """How far each source's vocabulary departs from that of the other sources of its language.
 
 Every (language, source) group is a sorted list of term ids with counts, cut
-into slices of the vocabulary. For each unordered pair of groups and each slice
-one row brings the two lists together. The shorter list is looked up in the
-longer one, and shared, one-sided and absent terms are priced both ways. All
-numbers are whole, so the result doesn't depend on how the work is dealt.
+into slices of the vocabulary. The lists of one slice meet in one task, which
+merges those of each unordered pair of groups: the shorter list is looked up in
+the longer one, and shared, one-sided and absent terms are priced both ways.
+All numbers are whole, so the result doesn't depend on how the work is dealt.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,49 +83,58 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
-def compare(a: dict, b: dict, vocabulary: int, first_slice: bool) -> tuple[int, int]:
-    """What one slice of the vocabulary adds to the departure of group ``a`` from ``b``, and of ``b`` from ``a``.
+@dataclass
+class Part:
+    """What a group has of one slice of the vocabulary: sorted term ids with their shares, and the share of any other term."""
 
-    A group is its sorted ``ids``, their ``counts`` and its ``total``. Terms
-    that neither group has all cost the same: the first slice adds that price
-    for the whole vocabulary, and every slice takes it back for terms that one has.
+    source: str
+    ids: np.ndarray
+    shares: np.ndarray
+    absent: int
+
+
+def compare(a: Part, b: Part, terms: int) -> tuple[int, int]:
+    """What a slice of ``terms`` terms adds to the departure of group ``a`` from ``b``, and of ``b`` from ``a``.
+
+    A term can be shared, one-sided or absent from both; all absent ones cost the same.
     """
-    if len(a["ids"]) > len(b["ids"]):
-        return compare(b, a, vocabulary, first_slice)[::-1]
-    p, q = share(a["counts"], a["total"], vocabulary), share(b["counts"], b["total"], vocabulary)
-    p_absent, q_absent = share(0, a["total"], vocabulary), share(0, b["total"], vocabulary)
+    if len(a.ids) > len(b.ids):
+        return compare(b, a, terms)[::-1]
     # NumPy starts each search where the last one ended, as both lists are sorted.
-    at = np.searchsorted(b["ids"], a["ids"])
-    shared = at < len(b["ids"])
-    shared[shared] = b["ids"][at[shared]] == a["ids"][shared]
-    only_b = np.ones(len(q), bool)
+    at = np.searchsorted(b.ids, a.ids)
+    shared = at < len(b.ids)
+    shared[shared] = b.ids[at[shared]] == a.ids[shared]
+    only_b = np.ones(len(b.ids), bool)
     only_b[at[shared]] = False
-    p_shared, q_shared, p_only, q_only = p[shared], q[at[shared]], p[~shared], q[only_b]
-    n_absent = vocabulary * first_slice - len(p) - len(q_only)
-    forth = price(p_shared, q_shared).sum() + price(p_only, q_absent).sum() + price(p_absent, q_only).sum()
-    back = price(q_shared, p_shared).sum() + price(q_absent, p_only).sum() + price(q_only, p_absent).sum()
-    return int(forth + n_absent * price(p_absent, q_absent)), int(back + n_absent * price(q_absent, p_absent))
-
-
-def _price_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = {name: batch[name] for name in ("ids_a", "counts_a", "ids_b", "counts_b")}
-        plain = batch.select(["lang", "source_a", "source_b", "slice", "terms", "total_a", "total_b"]).to_pylist()
-        rows = []
-        for i, row in enumerate(plain):
-            sides = [
-                {
-                    "ids": lists[f"ids_{side}"][i].values.to_numpy(),
-                    "counts": lists[f"counts_{side}"][i].values.to_numpy(),
-                    "total": row[f"total_{side}"],
-                }
-                for side in "ab"
-            ]
-            forth, back = compare(*sides, row["terms"], row["slice"] == 0) if row["terms"] else (0, 0)
-            rows += [(row["lang"], row["source_a"], row["source_b"], forth), (row["lang"], row["source_b"], row["source_a"], back)]
-        columns = list(zip(*rows)) if rows else [[]] * 4
-        kinds = [pa.string(), pa.string(), pa.string(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "source", "item", "value"])
+    pairs = [
+        (a.shares[shared], b.shares[at[shared]]),
+        (a.shares[~shared], b.absent),
+        (a.absent, b.shares[only_b]),
+    ]
+    n_absent = terms - len(a.ids) - int(only_b.sum())
+    forth = sum(int(price(p, q).sum()) for p, q in pairs) + n_absent * price(a.absent, b.absent)
+    back = sum(int(price(q, p).sum()) for p, q in pairs) + n_absent * price(b.absent, a.absent)
+    return forth, back
+
+
+def _price_pairs(entries: pa.Table, groups: pa.Table) -> pa.Table:
+    """Compare every unordered pair of a language's groups over one slice of its vocabulary."""
+    owner = pc.index_in(entries["source"], groups["source"].combine_chunks()).to_numpy()
+    ids, counts = entries["id"].to_numpy(), entries["n"].to_numpy()
+    order = np.lexsort((ids, owner))
+    ends = np.searchsorted(owner[order], np.arange(len(groups) + 1))
+    parts, rows = [], []
+    for number, group in enumerate(groups.to_pylist()):
+        own = order[ends[number] : ends[number + 1]]
+        total, vocabulary = group["total"], group["terms"]
+        parts.append(Part(group["source"], ids[own], share(counts[own], total, vocabulary), int(share(0, total, vocabulary))))
+        lang, terms = group["lang"], group["slice_terms"]
+    for a, b in itertools.combinations(parts, 2):
+        forth, back = compare(a, b, terms)
+        rows += [(lang, a.source, b.source, forth), (lang, b.source, a.source, back)]
+    columns = zip(*rows) if rows else [[]] * 4
+    names = {"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()}
+    return pa.table({name: pa.array(list(c), kind) for (name, kind), c in zip(names.items(), columns)})
 
 
 def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text",
@@ -155,21 +167,19 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
     kept = kept.withColumn("id", F.dense_rank().over(Window.partitionBy("lang", "slice").orderBy("term")))
     kept = materialize(kept.select("lang", "source", "slice", "id", "term", "n", "lang_n"), "kept-terms")
 
-    terms = kept.groupBy("lang", "slice").agg(F.max("id").alias("n")).groupBy("lang").agg(F.sum("n").cast("long").alias("terms"))
+    slices = materialize(kept.groupBy("lang", "slice").agg(F.max("id").cast("long").alias("slice_terms")), "slices")
+    terms = slices.groupBy("lang").agg(F.sum("slice_terms").alias("terms"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left")
     groups = materialize(groups.na.fill(0, ["total", "terms"]), "groups")
 
-    entry = F.sort_array(F.collect_list(F.struct(F.col("id").cast("long").alias("id"), "n")))
-    lists = kept.groupBy("lang", "source", "slice").agg(entry.alias("list"))
-    slices = groups.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
-    lists = slices.join(lists, ["lang", "source", "slice"], "left").select(
-        "lang", "slice", "source", "terms", "total",
-        *[F.coalesce(f"list.{name}", F.array().cast("array<bigint>")).alias(out) for name, out in (("id", "ids"), ("n", "counts"))],
-    )
-    a, b = (lists.withColumnsRenamed({c: f"{c}_{side}" for c in ("source", "total", "ids", "counts")}) for side in "ab")
-    pairs = a.join(b.drop("terms"), ["lang", "slice"]).where("source_a < source_b")
-    priced = pairs.mapInArrow(_price_pairs, "lang string, source string, item string, value long")
+    entries = kept.select("lang", "slice", "source", "id", "n").groupBy("lang", "slice")
+    compared = entries.cogroup(groups.join(slices, "lang").groupBy("lang", "slice"))
+    priced = compared.applyInArrow(_price_pairs, "lang string, source string, item string, value long")
+    # A language that keeps no terms has no slices; its groups don't differ.
+    bare = groups.where("terms = 0")
+    equal = bare.join(bare.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
+    priced = priced.unionByName(equal.select("lang", "source", "item", F.lit(0).cast("long").alias("value")))
     others = priced.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).withColumn("part", F.lit("pair"))
 
     in_lang = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
