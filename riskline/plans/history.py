@@ -10,10 +10,11 @@ from riskline.functions.calendar import day_of_week, has_date, hour_of_day
 from riskline.functions.features import with_derived_features
 from riskline.functions.risk import flag, is_missing
 from riskline.operators.history import user_history
+from riskline.operators.lookback import highest_before
 from riskline.operators.messages import keep_first
 from riskline.operators.scoring import stored_score, with_model_parts
 from riskline.plans.bundle import latest_bundle
-from riskline.sources.messages import decode_transactions
+from riskline.sources.messages import decode_payments, decode_transactions
 from riskline.sources.tables import read_table
 
 
@@ -105,3 +106,16 @@ def high_frequency_alerts(spark: SparkSession, root: str) -> DataFrame:
     return user_history_features(spark, root).where(F.col("tx_per_user_last_1h") > HIGH_FREQUENCY_ABOVE).select(
         "transaction_id", "user_id", "timestamp", "tx_per_user_last_1h"
     )
+
+
+def payment_user_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment with the highest risk score its user had in the 24 hours up to it, and whether one was flagged."""
+    payments = keep_first(decode_payments(read_table(spark, root, "pay_messages", spread=True)), "id")
+    payments = payments.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select("id", "user_id", "timestamp", "amount")
+    scored = read_table(spark, root, "scored_txns").where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "user_id", "timestamp",
+        F.when(~is_missing(F.col("ai_risk_score")), F.col("ai_risk_score")).alias("max_risk_score"),
+        F.col("ml_is_anomaly").alias("any_flagged"),
+    )
+    found = highest_before(payments, scored, ["max_risk_score", "any_flagged"])
+    return found.withColumn("any_flagged", F.coalesce("any_flagged", F.lit(False)))
