@@ -10,7 +10,12 @@ catalog settings come from the Spark configuration.
 
 from __future__ import annotations
 
+import math
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -64,3 +69,60 @@ def read_committed_table(spark: SparkSession, name: str) -> DataFrame:
 def append_batch(df: DataFrame, location: str, fmt: str = "parquet") -> None:
     """Append a batch DataFrame to the table at ``location``."""
     df.write.format(fmt).mode("append").save(location)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a catalog table's files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def has_commit_log(spark: SparkSession, location: str) -> bool:
+    """Whether a stream's commit log says which files of a folder belong to its table.
+
+    Readers of such a folder overlook files that anything else adds to it.
+    """
+    try:
+        spark.read.text(f"{location}/_spark_metadata")
+        return True
+    except AnalysisException:
+        return False
+
+
+def compact_table(spark: SparkSession, name: str, file_bytes: int = 256 << 20) -> int:
+    """Rewrite an unpartitioned table into files of about ``file_bytes``; returns how many there are now.
+
+    The rows are copied to a new folder, without a shuffle, and then the table
+    is pointed at it in one step of the catalog. Readers see the old files or
+    the new ones, and a run that fails leaves the table as it was. The old
+    files stay, as running queries may still read them; remove them later.
+
+    A stream that writes to the table has to be stopped first. Rows that
+    arrive during the copy make it fail. A restarted stream goes on in the new
+    folder (see ``streaming.jobs``).
+    """
+    rows = read_committed_table(spark, name)
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size = files.agg(F.sum("file_size")).first()[0] or 0
+    old = table_location(spark, name)
+    new = f"{old.rstrip('/').split('-compacted-')[0]}-compacted-{uuid.uuid4().hex}"
+    rows.coalesce(max(1, math.ceil(size / file_bytes))).write.parquet(new)
+    copied = spark.read.schema(rows.schema).parquet(new)
+    if copied.count() != read_committed_table(spark, name).count():
+        raise RuntimeError(f"{name} changed while it was copied; stop the streams that write to it and try again")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
+    spark.catalog.refreshTable(name)
+    return len(copied.inputFiles())
+
+
+def append_rows(df: DataFrame, name: str) -> None:
+    """Append to an unpartitioned table, also to one that a stream has written.
+
+    A stream's commit log would hide the new files, so such a table is
+    compacted into a folder without one first.
+    """
+    spark = df.sparkSession
+    if has_commit_log(spark, table_location(spark, name)):
+        compact_table(spark, name)
+    df.write.insertInto(name)
+    spark.catalog.refreshTable(name)

@@ -24,7 +24,7 @@ from riskline.functions.risk import flag, is_missing
 from riskline.operators.model import Bundle
 from riskline.operators.scoring import stored_score, with_model_parts
 from riskline.schemas import CALLS, PAYMENT, SCORED
-from riskline.sources.catalog import ensure_table, read_committed_table
+from riskline.sources.catalog import append_rows, ensure_table, has_commit_log, read_committed_table, table_location
 from riskline.sources.messages import decode_payments, decode_transactions
 from riskline.sources.topics import Topic, read_topic_stream
 from riskline.streaming.history import first_seen, with_stored_history
@@ -67,10 +67,21 @@ def state_partitions(spark: SparkSession, n: int | None):
 
 
 def _start(df: DataFrame, sink: Sink, trigger: str | None, available_now: bool, query_name: str | None = None) -> StreamingQuery:
+    """Append every micro-batch to the sink's table.
+
+    A table that only streams write to has a commit log, so each batch is added
+    once. One that was compacted, or that had rows before, has none, and
+    starting a log would hide those rows; there, a batch that is cut off while
+    it is being added can come twice.
+    """
+    spark = df.sparkSession
     writer = df.writeStream.outputMode("append").option("checkpointLocation", sink.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
+    plain_table = sink.provider == "parquet" and not has_commit_log(spark, table_location(spark, sink.name))
+    if plain_table and not read_committed_table(spark, sink.name).isEmpty():
+        return writer.foreachBatch(lambda batch, _: append_rows(batch, sink.name)).start()
     return writer.toTable(sink.name)
 
 
