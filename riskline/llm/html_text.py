@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -42,13 +44,19 @@ NOT_TEXT = set(
 )
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 NOT_TEXT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "toolbar"}
-#: Words in class names and ids that mark what isn't the article.
+#: A class name or id marks what isn't the article if it is made of these words ...
 NOT_TEXT_NAMES = set(
     "ad ads adslot adbox advert adverts advertisement adsense sponsor sponsored promo promotion banner breadcrumb breadcrumbs "
     "comment comments commentlist disqus reply replies respond discussion cookie cookies consent gdpr notice notices alert popup "
     "modal overlay menu nav navbar navigation pagination pager footer masthead sidebar widget widgets related recommended "
     "newsletter subscribe subscription signup login share sharing social toolbar search".split()
 )
+#: ... and of these, which say nothing about the content.
+NEUTRAL_NAMES = set(
+    "area bar block bottom box btn button buttons col column container content floating footer form group header holder icons inner "
+    "item items js left link links list message outer panel posts right row rail section slot stories strip sticky title top unit "
+    "wrap wrapper zone".split()
+)
 TEXT_NAMES = {"content", "article", "post", "entry", "story", "main", "text"}
 KEEP, ONLY_HEADINGS, DROP = range(3)
 
@@ -84,14 +92,18 @@ def _unwanted(tag: str, attributes: str) -> bool:
         return True
     if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", "")):
         return True
+    if tag not in BLOCKS or tag in HEADINGS or tag in ("blockquote", "pre"):
+        return False
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
     if TEXT_NAMES & {n.lower() for n in names}:
         return False
-    for name in names:
-        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
-        if NOT_TEXT_NAMES & set(words) and not {"has", "with", "no", "without"} & set(words):
-            return True
-    return False
+    return any(_names_other_matter(name) for name in names)
+
+
+def _names_other_matter(name: str) -> bool:
+    """Whether all of a name's words are about page furniture: ``related-links`` is, ``related-work`` isn't."""
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()))
+    return bool(words & NOT_TEXT_NAMES) and words <= NOT_TEXT_NAMES | NEUTRAL_NAMES
 
 
 def _is_header(tag: str, attributes: str) -> bool:
@@ -103,6 +115,7 @@ def parse(source: str) -> Page:
     page = Page()
     elements, stack = page.elements, [0]
     parts: list[str] = []
+    open_tags: Counter[str] = Counter()  # how many elements of each name the stack holds
     link_chars = link = 0
 
     def flush() -> None:
@@ -121,6 +134,7 @@ def parse(source: str) -> Page:
         flush()
         for number in stack[depth:]:
             elements[number].end = len(elements)
+            open_tags[elements[number].tag] -= 1
         del stack[depth:]
         link = link if link < depth else 0
 
@@ -142,7 +156,7 @@ def parse(source: str) -> Page:
         if closing:
             if tag == "a":
                 link = 0
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag), 0)
+            depth = next((d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag), 0) if open_tags[tag] > 0 else 0
             if depth and (tag in BLOCKS or elements[stack[depth]].state == DROP):
                 close(depth)
             elif tag in BLOCKS:
@@ -164,10 +178,12 @@ def parse(source: str) -> Page:
             link = len(stack)
         if not block and (outer.state == DROP or not _unwanted(tag, attributes)):
             continue
-        ended = ENDED_BY.get(tag, {"p"} if block else set())
+        ended = ENDED_BY.get(tag, set()) | ({"p"} if block else set())
         for depth in range(len(stack) - 1, 0, -1):
+            if not any(open_tags[name] > 0 for name in ended):
+                break
             open_tag = elements[stack[depth]].tag
-            if open_tag in ended or block and open_tag == "p":
+            if open_tag in ended:
                 close(depth)
             elif open_tag in BOUNDS:
                 break
@@ -192,6 +208,7 @@ def parse(source: str) -> Page:
             continue
         elements.append(Element(tag, stack[-1], state, outer.in_article or tag in ("article", "main")))
         stack.append(len(elements) - 1)
+        open_tags[tag] += 1
     add_text(source[at:])
     close(0)
     return page
@@ -246,8 +263,12 @@ def main_text(source: str | None) -> str:
             break
     else:
         chosen = [best, *_siblings(elements, best)]
-    ranges = [(c, elements[c].end) for c in chosen]
-    return "\n".join(text for number, text in page.blocks if any(s <= number < e for s, e in ranges))
+    # Siblings don't overlap, so the last that begins before a block is the only one that can hold it.
+    chosen.sort()
+    return "\n".join(
+        text for number, text in page.blocks
+        if (i := bisect_right(chosen, number)) and number < elements[chosen[i - 1]].end
+    )
 
 
 def _siblings(elements: list[Element], best: int) -> list[int]:
