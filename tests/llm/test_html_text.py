@@ -59,15 +59,15 @@ def test_table_of_pages(spark):
 ])
 def test_a_telling_word_in_a_name_deletes_no_text(part):
     page = f"<article><p>First, some words.</p>{part}<p>Last, more words.</p></article>"
-    assert html_text.main_text(page) == "First, some words.\nKept text.\nLast, more words."
+    assert main_text(page) == "First, some words.\nKept text.\nLast, more words."
 
 
 @pytest.mark.parametrize("name", ["related-links", "cookie-banner", "adSlot top", "comment-list", "newsletter_signup box"])
 def test_names_of_page_furniture_do(name):
     page = f'<body><div><p>First, some words, and more.</p><div class="{name}"><p>Noise, noise, noise.</p></div><p>Last, more words.</p></div></body>'
-    assert html_text.main_text(page) == "First, some words, and more.\nLast, more words."
+    assert main_text(page) == "First, some words, and more.\nLast, more words."
 
 
 def test_deep_and_flat_pages_take_linear_time():
     for piece in ("<div>", "<ul><li>", "<b>x</b>", "<div><p>some, text</p></div>", "<p>"):
-        html_text.main_text(piece * 100_000 + "end")
+        main_text(piece * 100_000 + "end")
