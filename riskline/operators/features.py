@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.config import REQUEST_FIELDS
@@ -14,12 +14,17 @@ def model_features(rows: DataFrame) -> DataFrame:
     return with_derived_features(rows).withColumn("features", feature_array())
 
 
-def usable_rows(rows: DataFrame) -> DataFrame:
-    """Rows whose five input features are all present and whose average is not -1."""
+def is_usable() -> Column:
+    """Whether a row's five input features are all present and its average is not -1."""
     ok = F.lit(True)
     for name in REQUEST_FIELDS:
         ok = ok & F.col(name).isNotNull()
-    return rows.where(ok & (F.col("avg_amount_last_24h") != -1))
+    return ok & F.coalesce(F.col("avg_amount_last_24h") != -1, F.lit(False))
+
+
+def usable_rows(rows: DataFrame) -> DataFrame:
+    """Rows that a model can be trained on or score."""
+    return rows.where(is_usable())
 
 
 def training_input_checks(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskline.config import REQUEST_DEFAULTS, REQUEST_FIELDS
-from riskline.sources.messages import one_object
+from riskline.sources.messages import one_object, sole_object
 
 DOUBLE_FIELDS = ["amount", "avg_amount_last_24h"]
 INT_FIELDS = ["hour", "day_of_week", "tx_per_user_last_1h"]
@@ -47,7 +47,7 @@ def parse_requests(df: DataFrame, text: str, empty_is_error: bool = True, keep:
     keep = list(keep)
     schema = T.StructType([T.StructField(n, T.VariantType()) for n in REQUEST_FIELDS])
     parsed = df.select(*keep, one_object(F.col(text), schema).alias("_all"), F.col(text).rlike(NO_KEYS).alias("_empty"))
-    first = parsed.select(*keep, "_empty", F.when(F.size("_all") == 2, F.get("_all", F.lit(0))).alias("_v"))
+    first = parsed.select(*keep, "_empty", sole_object(F.col("_all")).alias("_v"))
     fields = first.select(
         *keep, F.col("_v").isNotNull().alias("_object"), "_empty", *[F.col(f"_v.{n}").alias(f"_x_{n}") for n in REQUEST_FIELDS]
     )
@@ -130,22 +130,27 @@ def explode_instances(calls: DataFrame, body: str = "body", keep=("call_id",)) -
     def instances(kind: T.DataType):
         return one_object(F.col(body), T.StructType([T.StructField("instances", T.ArrayType(kind))]))
 
-    parsed = calls.select(*keep, instances(T.StringType()).alias("_t"), instances(T.VariantType()).alias("_v"))
+    parsed = calls.select(
+        *keep, F.col(body).alias("_body"), instances(T.StringType()).alias("_t"), instances(T.VariantType()).alias("_v")
+    )
     # An object with a repeated key has no variant, and then no element of its list has.
     lists = parsed.select(
-        *keep,
-        F.when(F.size("_t") == 2, F.get("_t", F.lit(0)).getField("instances")).alias("t"),
+        *keep, "_body",
+        sole_object(F.col("_t")).getField("instances").alias("t"),
         F.coalesce(F.get("_v", F.lit(0)).getField("instances"), F.array().cast("array<variant>")).alias("v"),
     )
     good = F.coalesce(F.size("t") > 0, F.lit(False))
     zipped = F.when(good, F.arrays_zip("t", "v"))
-    rows = lists.select(*keep, good.alias("_good"), F.posexplode_outer(zipped).alias("position", "_e"))
+    rows = lists.select(*keep, "_body", good.alias("_good"), F.posexplode_outer(zipped).alias("position", "_e"))
     typ = F.schema_of_variant(F.col("_e.v"))
+    quoted = F.regexp_replace(F.to_json(F.array("_e.t")), r"^\[|\]$", "")
     # Strings and nulls come back unquoted from the text array; write their JSON.
     text = (
         F.when(F.col("_e").isNull(), F.lit(None).cast("string"))
         .when(F.col("_e.t").isNull() | (typ == "VOID"), F.lit("null"))
         .when(typ == "STRING", F.to_json(F.col("_e.v")))
+        # Without a type, an element is a string if the body has it in quotes.
+        .when(typ.isNull() & F.contains("_body", quoted), quoted)
         .otherwise(F.col("_e.t"))
     )
     return rows.select(

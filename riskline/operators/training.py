@@ -14,8 +14,9 @@ the whole table.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.config import FEATURES, SEED, TEST_SIZE
@@ -60,8 +61,6 @@ def split_sizes(rows: DataFrame, label: str, test_size: float = TEST_SIZE) -> Da
     each to the labels with the largest fractional parts. The table has one
     row per label value, so the windows here are small.
     """
-    from pyspark.sql import Window
-
     share = Fraction(test_size).limit_denominator(1_000_000)
     num, den = share.numerator, share.denominator
     counts = rows.groupBy(label).agg(F.count("*").alias("n_label"))
@@ -89,24 +88,35 @@ def stratified_split(rows: DataFrame, label: str, test_size: float = TEST_SIZE,
     """Every row with ``split`` 'test' or 'train'; per label exactly ``n_test`` test rows.
 
     Within a label the first ``n_test`` copies in seeded hash order are test.
+    Counts per hash bucket tell in which bucket each label's last test row
+    lies. Rows of all other buckets get their part from their hash alone, and
+    only that one bucket's rows are ranked, so the table isn't shuffled.
     """
-    sizes = split_sizes(rows, label, test_size).select(label, "n_test")
-    placed = positions(collapse_copies(rows), seed, group=[label])
-    # One row per label value; adaptive execution broadcasts it when its
-    # measured size is under the broadcast threshold.
-    placed = placed.join(sizes, [label], "left")
-    test_copies = F.least(F.greatest(F.col("n_test") - F.col("_before"), F.lit(0)), F.col("_copies"))
-    parts = placed.select(
-        "*",
-        F.explode(
-            F.array(
-                F.struct(F.lit("test").alias("split"), test_copies.alias("n")),
-                F.struct(F.lit("train").alias("split"), (F.col("_copies") - test_copies).alias("n")),
-            )
-        ).alias("_part"),
-    ).where(F.col("_part.n") > 0)
-    expanded = parts.select("*", F.explode(F.sequence(F.lit(1), F.col("_part.n").cast("int"))).alias("_k"))
-    return expanded.select(*rows.columns, F.col("_part.split").alias("split"))
+    sizes = split_sizes(rows, label, test_size).select(F.col(label).alias("_label"), "n_test")
+    keyed = rows.withColumn("_b", hash_bucket(seeded_hash(rows, seed), HASH_BUCKET_BITS))
+    counts = keyed.groupBy(label, "_b").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    reached = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    wanted = F.col("n_test") - F.col("_before")
+    # One row per label value.
+    cuts = reached.join(sizes, F.col(label).eqNullSafe(F.col("_label"))).where((wanted > 0) & (wanted <= F.col("_n"))).select(
+        label, "_b", wanted.alias("_left")
+    ).collect()
+
+    def per_label(number: int) -> Column:
+        return reduce(lambda otherwise, cut: F.when(F.col(label).eqNullSafe(F.lit(cut[0])), cut[number]).otherwise(otherwise), cuts, F.lit(-1))
+
+    placed = keyed.withColumn("_cut", per_label(1))
+    sure = placed.where("_b <> _cut").select(*rows.columns, F.when(F.col("_b") < F.col("_cut"), "test").otherwise("train").alias("split"))
+
+    # Equal rows count as one with its copies, however many share the bucket.
+    distinct = collapse_copies(placed.where("_b = _cut").select(*rows.columns)).withColumn("_h", unsigned_order(seeded_hash(rows, seed)))
+    order = Window.partitionBy(label).orderBy("_h", *rows.columns).rowsBetween(Window.unboundedPreceding, -1)
+    left = per_label(2) - F.coalesce(F.sum("_copies").over(order), F.lit(0))
+    ranked = distinct.withColumn("_test", F.least(F.greatest(left, F.lit(0)), F.col("_copies")))
+    copy = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
+    close = ranked.select("*", copy).select(*rows.columns, F.when(F.col("_copy") <= F.col("_test"), "test").otherwise("train").alias("split"))
+    return sure.unionByName(close)
 
 
 def fit_scaler(rows: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -137,8 +147,6 @@ def fit_scaler(rows: DataFrame, features: list[str] = FEATURES) -> DataFrame:
 
 def balanced_weights(rows: DataFrame, label: str) -> DataFrame:
     """Per label value: rows and weight ``n / (k * rows)``, k = labels present."""
-    from pyspark.sql import Window
-
     counts = rows.groupBy(label).agg(F.count("*").alias("rows"))
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.select(

@@ -22,25 +22,32 @@ from riskline.config import (
     SEED,
     TEST_SIZE,
 )
+from riskline.functions.calendar import day_of_week, hour_of_day
 from riskline.operators import forests, registry
-from riskline.operators.features import model_features, usable_rows
-from riskline.operators.metrics import binary_f1
-from riskline.operators.model import load_run
+from riskline.operators.features import is_usable, model_features, usable_rows
+from riskline.operators.history import user_history
+from riskline.operators.metrics import classification_report
+from riskline.operators.model import load_run, version_number
 from riskline.operators.scoring import with_model_parts
 from riskline.operators.training import balanced_weights, fit_scaler, stratified_split
+from riskline.plans.history import history_input
 from riskline.plans.training import INPUT_COLUMNS
-from riskline.session import run_folder
+from riskline.session import materialize, run_folder
 from riskline.sources.tables import read_table, spread_partitions
 
 
 @dataclass
 class Prepared:
-    """A labelled table split, scaled and weighted for one training run."""
+    """A labelled table split, scaled and weighted for one training run.
+
+    ``unusable`` holds the test rows that no model can score.
+    """
 
     run_id: str
     run_dir: str
     train: DataFrame
     test: DataFrame
+    unusable: DataFrame
     scaler: DataFrame
 
 
@@ -58,20 +65,26 @@ def prepare(spark: SparkSession, labelled: DataFrame, run_dir: str, run_id: str,
     stratified_split(rows, "is_fraud", test_size, seed).write.parquet(split_path)
     split = spread_partitions(spark.read.parquet(split_path))
     train = model_features(usable_rows(split.where(F.col("split") == "train")))
-    test = model_features(usable_rows(split.where(F.col("split") == "test")))
+    held_out = split.where(F.col("split") == "test")
     scaler = fit_scaler(train).select(F.lit(run_id).alias("run_id"), "position", "feature", "mean", "scale")
     stats = {r["position"]: (r["mean"], r["scale"]) for r in scaler.collect()}
     scaled = train.select(
         "*", *[((F.col(f).cast("double") - F.lit(stats[i][0])) / F.lit(stats[i][1])).alias(f"z{i}") for i, f in enumerate(FEATURES)]
     )
-    # One row per label value; adaptive execution broadcasts it when small.
-    weights = balanced_weights(train, "is_fraud").select("is_fraud", "weight")
-    weighted = scaled.join(weights, "is_fraud")
-    return Prepared(run_id, run_dir, weighted, test, scaler)
+    # One weight for each of the two labels.
+    weight = F.lit(None).cast("double")
+    for row in balanced_weights(train, "is_fraud").collect():
+        weight = F.when(F.col("is_fraud") == row["is_fraud"], row["weight"]).otherwise(weight)
+    return Prepared(
+        run_id, run_dir, scaled.withColumn("weight", weight), model_features(usable_rows(held_out)), held_out.where(~is_usable()), scaler
+    )
 
 
 def _fit_one(spark: SparkSession, root: str, bundle_root: str | None, forest: str) -> DataFrame:
-    """Fit one forest on the train split, store its nodes and scaler, score the test split."""
+    """Fit one forest on the train split, store its nodes and scaler, score the test split.
+
+    Test rows with a missing feature come too, without a score.
+    """
     run_id = uuid.uuid4().hex
     run_dir = registry.run_path(bundle_root or run_folder(spark, "bundles"), run_id)
     prep = prepare(spark, read_table(spark, root, "training_rows"), run_dir, run_id, drop_unusable_first=False)
@@ -82,7 +95,7 @@ def _fit_one(spark: SparkSession, root: str, bundle_root: str | None, forest: st
     forests.with_run(nodes, run_id, forest).write.parquet(f"{run_dir}/forest_nodes")
     prep.scaler.write.parquet(f"{run_dir}/scaler_stats")
     bundle = load_run(spark, spark.read.parquet(f"{run_dir}/forest_nodes"), spark.read.parquet(f"{run_dir}/scaler_stats"), run_id)
-    return with_model_parts(spark, prep.test, bundle)
+    return with_model_parts(spark, prep.test, bundle).unionByName(prep.unusable, allowMissingColumns=True)
 
 
 def fit_random_forest(spark: SparkSession, root: str, bundle_root: str | None = None) -> DataFrame:
@@ -116,7 +129,8 @@ def train_pipeline(
     """Train scaler and both forests, evaluate, store the bundle and register it.
 
     Rows with a null feature or an average of -1 are left out before the
-    split. Returns one row: train_size, test_size, n_features, fraud_ratio
+    split. The test split's report per class is stored with the bundle as
+    ``report``. Returns one row: train_size, test_size, n_features, fraud_ratio
     (over all used rows) and f1 (class 1, forest label on the test split).
     """
     run_id = uuid.uuid4().hex
@@ -139,7 +153,8 @@ def train_pipeline(
     nodes = spark.read.parquet(f"{staged}/{RANDOM_FOREST}").unionByName(spark.read.parquet(f"{staged}/{ISOLATION_FOREST}"))
     bundle = load_run(spark, nodes, prep.scaler, run_id)
     scored = with_model_parts(spark, prep.test, bundle)
-    f1 = binary_f1(scored, F.col("is_fraud") == 1, F.col("_rf") > 0.5).first()["f1"]
+    classification_report(scored, F.col("is_fraud") == 1, F.col("_rf") > 0.5).coalesce(1).write.parquet(f"{run_dir}/report")
+    f1 = spark.read.parquet(f"{run_dir}/report").where("label = '1'").first()["f1"]
     split = spark.read.parquet(f"{run_dir}/split")
     sizes = split.agg(
         F.count_if(F.col("split") == "train").alias("train_size"),
@@ -167,6 +182,39 @@ def train_and_register_models(spark: SparkSession, root: str, model_name: str =
     return train_pipeline(spark, read_table(spark, root, "training_rows"), bundle_root, model_name)
 
 
+def trained_forest_report(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
+    """Precision, recall, F1 and support per class of a newly trained and registered forest on its test split."""
+    bundle_root = run_folder(spark, "bundles")
+    train_pipeline(spark, read_table(spark, root, "training_rows"), bundle_root, model_name)
+    newest = registry.read_registry(spark, f"{bundle_root}/model_versions").where(F.col("model_name") == model_name)
+    return spark.read.parquet(f"{registry.run_path(bundle_root, newest.first()['run_id'])}/report")
+
+
+def labelled_traffic(transactions: DataFrame) -> DataFrame:
+    """Training rows from decoded transactions: one per transaction, with its user's real history.
+
+    History counts all transactions; only then are rows without a label or
+    with a missing or NaN feature left out.
+    """
+    ts = F.col("timestamp")
+    rows = user_history(transactions).select(
+        F.xxhash64("transaction_id").alias("row_id"), "amount", hour_of_day(ts).alias("hour"), day_of_week(ts).alias("day_of_week"),
+        F.col("tx_per_user_last_1h").cast("int").alias("tx_per_user_last_1h"), "avg_amount_last_24h", F.col("is_fraud").cast("int").alias("is_fraud"),
+    )
+    return usable_rows(rows).where(F.col("is_fraud").isNotNull() & ~F.isnan("amount") & ~F.isnan("avg_amount_last_24h"))
+
+
+def retrain_from_traffic(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
+    """Train and register the next bundle on the scoring topic's own labelled transactions."""
+    bundle_root = run_folder(spark, "bundles")
+    read_table(spark, root, "model_versions").write.parquet(f"{bundle_root}/model_versions")
+    table = materialize(labelled_traffic(history_input(spark, root)), "training-table")
+    summary = train_pipeline(spark, table, bundle_root, model_name)
+    versions = registry.read_registry(spark, f"{bundle_root}/model_versions").where(F.col("model_name") == model_name)
+    newest = str(versions.agg(F.max(version_number(F.col("version")))).first()[0])
+    return summary.select(F.lit(newest).alias("version"), *summary.columns)
+
+
 def register_model_version(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Register the latest bundle's forests and scaler again, as a new run and next version.
 

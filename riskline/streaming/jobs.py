@@ -196,8 +196,8 @@ def flag_rate_windows_stream(
         .groupBy(F.window("_event", "1 hour").alias("w"))
         .agg(
             F.count("*").alias("rows"),
-            F.count_if(F.col("amount") > 5000).alias("flagged"),
-            F.count_if(F.col("amount") > 2000).alias("large"),
+            F.count_if(~is_missing(F.col("amount")) & (F.col("amount") > 5000)).alias("flagged"),
+            F.count_if(~is_missing(F.col("amount")) & (F.col("amount") > 2000)).alias("large"),
             F.count_if(F.col("is_fraud")).alias("frauds"),
         )
         .select(F.col("w.start").alias("window_start"), "rows", "flagged", "large", "frauds")

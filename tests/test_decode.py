@@ -18,11 +18,15 @@ class Num(str):
     """A JSON number token, kept as its text."""
 
 
+def _no_number(text: str):
+    raise ValueError(f"{text} isn't JSON")
+
+
 def _load(raw: bytes):
     text = raw.decode("utf-8", errors="replace")
     try:
         obj = json.loads(text, parse_int=lambda s: Num(s), parse_float=lambda s: Num("f" + s),
-                         parse_constant=lambda s: Num("f" + s))
+                         parse_constant=_no_number)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -95,6 +99,8 @@ def test_only_one_whole_object_counts(spark):
         '{"transaction_id":"t"}{"transaction_id":"u"}': (False, None, None),
         '{"transaction_id":"t"},{"transaction_id":"u"}': (False, None, None),
         '{"transaction_id":"t"}]': (False, None, None),
+        '{"transaction_id":"t"},{"x":1}]': (False, None, None),
+        '{"transaction_id":"t","amount":NaN}': (False, None, None),
         "{'transaction_id':'t'}": (False, None, None),
         '[{"transaction_id":"t"}]': (False, None, None),
         "null": (False, None, None),
@@ -105,6 +111,15 @@ def test_only_one_whole_object_counts(spark):
     assert [(r["_object"], r["transaction_id"], r["amount"]) for r in got] == list(texts.values())
 
 
+@pytest.mark.parametrize("value", [
+    "true", '{"a":1}', "[1,2]", "null", "7.50", "1e3", "-0", "12345678901234567890123456789012345678901234567890.5", '"7.50"', '"true"', '""', '"é"',
+])
+def test_ids_keep_strings_and_the_text_of_numbers(spark, value):
+    text = f'{{"transaction_id": {value}, "user_id":1.0, "amount": 2, "note": {{"amount": 3, "b": 1, "b": 2}}}}'
+    row = decode_transactions(spark.createDataFrame([(1, text.encode())], "msg_offset long, value binary")).first()
+    assert (row.transaction_id, row.user_id, row.amount) == (_string(_load(text.encode())["transaction_id"]), "1.0", 2.0)
+
+
 def test_filters_do_not_repeat_the_parse(spark, sf001):
     from riskline.plans import messages
 

@@ -9,6 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from riskline.operators.requests import explode_instances, normalize_requests
 from riskline.plans import requests as plans
 
 NUM = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
@@ -83,7 +84,6 @@ def test_normalize_matches_brute_force(spark, data_root, folder):
 
 def test_request_goldens(spark):
     # Bodies made up for the test: defaults, coercions and each rejection cause.
-    from riskline.operators.requests import normalize_requests
 
     cases = {
         1: ('{"amount": 100, "hour": 14}', ("ok", (100.0, 14, 0, 1, 100.0))),
@@ -157,7 +157,6 @@ def test_batch_unnesting_and_instance_errors(spark, data_root, folder):
 
 
 def test_repeated_keys_and_trailing_text(spark):
-    from riskline.operators.requests import explode_instances, normalize_requests
 
     # Made-up request bodies.
     bodies = ['{"amount":1,"amount":2}', '{"amount":5} xyz', "{ }", '{"amount":5}']
@@ -174,3 +173,15 @@ def test_repeated_keys_and_trailing_text(spark):
     ]
     typed = normalize_requests(rows.where("NOT is_error"), "instance", keep=("position",)).orderBy("position")
     assert [r["amount"] for r in typed.collect()] == [1.0, 2.0, None, 0.0]
+
+
+def test_text_after_the_object_makes_a_request_invalid(spark):
+    bodies = ['{"amount":5}', '{"amount":5},{"x":1}]', '{"amount":NaN}', '{"amount":5}]']
+    rows = normalize_requests(spark.createDataFrame(list(enumerate(bodies)), "call_id long, body string")).orderBy("call_id").collect()
+    assert [r.is_valid for r in rows] == [True, False, False, False]
+
+
+def test_a_string_that_spells_an_object_stays_a_string(spark):
+    body = r'{"instances":[{"amount":1,"amount":2},"{\"amount\":5}",7]}'
+    rows = explode_instances(spark.createDataFrame([(1, body)], "call_id long, body string")).orderBy("position").collect()
+    assert [r.instance for r in rows] == ['{"amount":1,"amount":2}', r'"{\"amount\":5}"', "7"]

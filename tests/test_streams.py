@@ -53,8 +53,8 @@ def test_flag_windows_equal_batch_counts(spark, sf001):
     rows = decode_transactions(read_table(spark, sf001, "txn_messages")).where(F.col("timestamp").isNotNull())
     batch = rows.groupBy(F.window(F.timestamp_millis("timestamp"), "1 hour").start.alias("window_start")).agg(
         F.count("*").alias("rows"),
-        F.count_if(F.col("amount") > 5000).alias("flagged"),
-        F.count_if(F.col("amount") > 2000).alias("large"),
+        F.count_if(F.expr("amount > 5000 AND NOT isnan(amount)")).alias("flagged"),
+        F.count_if(F.expr("amount > 2000 AND NOT isnan(amount)")).alias("large"),
         F.count_if(F.col("is_fraud")).alias("frauds"),
     )
     assert multiset(got) == multiset(batch)
@@ -118,8 +118,8 @@ def test_windows_resume_without_double_counting(spark, sf001):
     rows = decode_transactions(read_table(spark, sf001, "txn_messages")).where(F.col("timestamp").isNotNull())
     batch = rows.groupBy(F.window(F.timestamp_millis("timestamp"), "1 hour").start.alias("window_start")).agg(
         F.count("*").alias("rows"),
-        F.count_if(F.col("amount") > 5000).alias("flagged"),
-        F.count_if(F.col("amount") > 2000).alias("large"),
+        F.count_if(F.expr("amount > 5000 AND NOT isnan(amount)")).alias("flagged"),
+        F.count_if(F.expr("amount > 2000 AND NOT isnan(amount)")).alias("large"),
         F.count_if(F.col("is_fraud")).alias("frauds"),
     )
     assert multiset(got) == multiset(batch)
