@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskline.llm.batches import small_batches
 from riskline.session import materialize
 
 #: Upper case A-Z becomes lower case; other ASCII characters but digits and letters become blanks.
@@ -27,45 +30,58 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMAL).split()
 
 
-def item_windows(text: str | None, window: int) -> list[bytes]:
-    """Every window of an item, as its words between single blanks; a shorter item is one window."""
-    words = normal_words(text)
-    last = max(1, len(words) - window + 1) if words else 0
-    return [b" " + b" ".join(words[i : i + window]) + b" " for i in range(last)]
+@dataclass
+class Passages:
+    """An automaton over words, each written as two characters, which takes less memory than their letters.
+
+    The two come from different ranges, so that no match begins within a word.
+    A node's children are searched one by one; two short steps keep them few.
+    """
+
+    codes: dict[bytes, str]
+    automaton: ahocorasick.Automaton
+
+
+#: A word that no passage has.
+OTHER = "  "
+
+
+def _code(number: int) -> str:
+    high, low = divmod(number, 512)
+    return chr(0x10000 + high) + chr(0x100 + low)
 
 
-def build_automaton(items: list[tuple[str, str | None]], window: int) -> ahocorasick.Automaton:
-    """An automaton over the windows of all items; a window's value is its word count and items."""
-    owners: dict[bytes, set[str]] = {}
+def build_passages(items: list[tuple[str, str | None]], window: int) -> Passages:
+    """The windows of all items: runs of ``window`` words, or all words of a shorter item."""
+    codes: dict[bytes, str] = {}
+    owners: dict[str, set[str]] = {}
     for item, text in items:
-        for passage in item_windows(text, window):
-            owners.setdefault(passage, set()).add(item)
+        words = [codes.get(word) or codes.setdefault(word, _code(len(codes))) for word in normal_words(text)]
+        for i in range(max(1, len(words) - window + 1) if words else 0):
+            owners.setdefault("".join(words[i : i + window]), set()).add(item)
     automaton = ahocorasick.Automaton()
-    for passage, names in owners.items():
-        automaton.add_word(passage.decode("latin-1"), (passage.count(b" ") - 1, tuple(sorted(names))))
+    while owners:
+        passage, names = owners.popitem()
+        automaton.add_word(passage, (len(passage) // 2, tuple(sorted(names))))
     automaton.make_automaton()
-    return automaton
+    return Passages(codes, automaton)
 
 
-def scan(automaton: ahocorasick.Automaton, text: str | None) -> tuple[int, list[tuple[int, int, str]]]:
+def scan(passages: Passages, text: str | None) -> tuple[int, list[tuple[int, int, str]]]:
     """The text's word count, and for each occurring item the word ranges that its windows cover."""
     words = normal_words(text)
-    if not words or not len(automaton):
+    if not words or not len(passages.automaton):
         return len(words), []
-    # One character per byte, so that positions count bytes.
-    joined = (b" " + b" ".join(words) + b" ").decode("latin-1")
     ranges: dict[str, list[list[int]]] = {}
-    blanks = None
-    for end, (size, items) in automaton.iter(joined):
-        if blanks is None:
-            blanks = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
-        stop = int(np.searchsorted(blanks, end))
+    for last, (size, items) in passages.automaton.iter("".join(map(passages.codes.get, words, repeat(OTHER)))):
+        stop = (last + 1) // 2
+        start = stop - size
         for item in items:
             own = ranges.setdefault(item, [])
-            if own and stop - size <= own[-1][1]:
-                own[-1] = [min(own[-1][0], stop - size), max(own[-1][1], stop)]
+            if own and start <= own[-1][1]:
+                own[-1] = [min(own[-1][0], start), max(own[-1][1], stop)]
             else:
-                own.append([stop - size, stop])
+                own.append([start, stop])
     return len(words), [(s, e, item) for item, own in sorted(ranges.items()) for s, e in own]
 
 
@@ -78,7 +94,7 @@ def locate(text: str, found: list[tuple[int, int, str]]) -> list[dict]:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                            item_text: str = "text", window: int = 13, block_chars: int = 20_000_000) -> DataFrame:
+                            item_text: str = "text", window: int = 13, max_nodes: int = 4_000_000) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` and ``spans`` to every row of ``docs``.
 
     An item's windows are its runs of ``window`` words (all its words if it
@@ -88,22 +104,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     text. Columns of those names are replaced. A null text has no words, an
     item without words or id occurs nowhere, and repeated items count once.
 
-    The benchmark's size is checked: each ``block_chars`` characters of it
-    make one automaton, and a larger benchmark is scanned for block by block,
-    with the results so far written to the shared folder in between.
+    The benchmark's size is checked: an automaton has at most about
+    ``max_nodes`` nodes, two for each word of each window, and a larger
+    benchmark is scanned for block by block, with the results so far written
+    to the shared folder in between.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col(item_id).isNotNull()).select(
         F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")
     ).distinct()
-    n_blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars) + 1
+    n_words = items.agg(F.sum(F.size(F.split("text", "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+")))).first()[0] or 0
+    n_blocks = 2 * n_words * window // max_nodes + 1
     out = docs.drop("n_words", "n_hit", "items", "spans").withColumns(
         {"n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast(SPANS)}
     )
     for number in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == number)
-        passages = spark.sparkContext.broadcast([tuple(row) for row in chosen.collect()])
-        out = _scan_all(out, text, passages, window)
+        out = _scan_all(out, text, spark.sparkContext.broadcast({"items": [tuple(row) for row in chosen.collect()]}), window)
         if number + 1 < n_blocks:
             out = materialize(out, "contamination")
     hit = F.aggregate(
@@ -118,16 +135,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     return out.withColumns({"n_hit": hit, "items": F.array_sort(F.array_distinct("spans.item"))})
 
 
-def _scan_all(docs: DataFrame, text: str, passages, window: int) -> DataFrame:
-    """Set ``n_words`` and add the occurrences of ``passages`` to ``spans``."""
+def _scan_all(docs: DataFrame, text: str, shared, window: int) -> DataFrame:
+    """Set ``n_words`` and add the occurrences of the shared items to ``spans``."""
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(passages.value, window)
-        for batch in batches:
+        # The broadcast dictionary keeps the automaton of this Python worker from task to task.
+        own = shared.value
+        if "passages" not in own:
+            own["passages"] = build_passages(own.pop("items"), window)
+        for batch in small_batches(batches, text):
             counts, spans = [], []
             for body, before in zip(batch.column(names.index(text)).to_pylist(), batch.column(names.index("spans")).to_pylist()):
-                n, found = scan(automaton, body)
+                n, found = scan(own["passages"], body)
                 counts.append(n)
                 spans.append((before or []) + locate(body, found))
             at = names.index("spans")

@@ -39,10 +39,10 @@ def items(texts):
     ]
 
 
-@pytest.mark.parametrize("block_chars", [400, 20_000_000])
-def test_hits_equal_a_plain_search(spark, docs, texts, items, block_chars):
+@pytest.mark.parametrize("max_nodes", [1000, 4_000_000])
+def test_hits_equal_a_plain_search(spark, docs, texts, items, max_nodes):
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    found = contamination.find_benchmark_passages(docs, benchmark, window=6, block_chars=block_chars).collect()
+    found = contamination.find_benchmark_passages(docs, benchmark, window=6, max_nodes=max_nodes).collect()
     got = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found)
     assert got == Counter((i, *plain_hits(t, items, 6)) for i, t in texts)
     for row in found:
