@@ -4,7 +4,7 @@ Each archive begins with a skippable frame that holds a Zstandard dictionary,
 built from the first records of that archive; every record after it is a
 frame of its own. Spark's text writer writes the files, so any file system
 that Spark reaches will do, and failed or repeated tasks leave nothing
-behind. What it puts between two records, in place of a line end, is an empty
+behind. What it puts after an archive, in place of a line end, is an empty
 skippable frame, which Zstandard readers pass over.
 """
 
@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.llm.batches import small_batches
+
 DICTIONARY = 0x184D2A5D
 #: An empty skippable frame: magic number 0x184D2A50 and size 0, all of it ASCII.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
@@ -135,26 +137,43 @@ def link_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     return joined.select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
 
 
-def write_archives(pages: DataFrame, folder: str, date: str, min_bytes: int = 1000) -> None:
+def archives_of(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
+    """The records as whole archives, each with its own dictionary, that end once they have ``archive_bytes``."""
+    while True:
+        frames, size = [], 0
+        # The sample is smaller than an archive, so none of its records is left over at the end of one.
+        for frame in compressed(records, min(4 << 20, archive_bytes // 4)):
+            frames.append(frame)
+            size += len(frame)
+            if size >= archive_bytes and len(frames) > 1:
+                break
+        if not frames:
+            return
+        yield b"".join(frames)
+
+
+def write_archives(pages: DataFrame, folder: str, date: str, min_bytes: int = 1000, archive_bytes: int = 64 << 20) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to archives in ``folder``.
 
     A null html is an empty payload; missing ids and urls leave out their
     header. Rows that repeat the largest page id of a payload all hold it.
     Other columns aren't archived. ``date`` is the capture time in ISO format.
+    No archive is larger than ``archive_bytes`` and its last record.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:
-            for batch in batches:
+            for batch in small_batches(batches, "payload"):
                 for row in zip(*(c.to_pylist() for c in batch.columns)):
                     yield make_record(*row, date)
 
-        for frame in compressed(records()):
-            yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
+        for archive in archives_of(records(), archive_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], ["archive"])
 
-    frames = link_revisits(pages, min_bytes).mapInArrow(run, "frame binary")
+    archives = link_revisits(pages, min_bytes).mapInArrow(run, "archive binary")
     # A cast from binary to string keeps the bytes as they are.
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(folder)
+    lines = archives.select(F.col("archive").cast("string").alias("value"))
+    lines.write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,3 +60,13 @@ def test_no_pages(spark, pages):
     folder = run_folder(spark, "archives")
     warc.write_archives(pages.where("false"), folder, "2024-01-01T00:00:00Z")
     assert warc.read_archives(spark, folder).count() == 0
+
+
+def test_archives_have_a_bounded_size(spark):
+    folder = run_folder(spark, "archives")
+    rows = spark.range(3000).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(cast(id AS string), 512), 3) AS html").coalesce(1)
+    warc.write_archives(rows, folder, "2024-01-01T00:00:00Z", archive_bytes=100_000)
+    sizes = [len(r.content) for r in spark.read.format("binaryFile").load(folder).select("content").collect()]
+    assert len(sizes) > 3 and max(sizes) < 200_000
+    back = warc.read_archives(spark, folder)
+    assert back.count() == back.select("page_id").distinct().count() == 3000
