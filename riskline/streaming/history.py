@@ -21,6 +21,8 @@ from riskline.operators.messages import keep_first
 #: spreads a heavy user's rows over several tasks.
 QUARTER_MS = DAY_MS // 4
 COLUMNS = ["transaction_id", "user_id", "timestamp", "amount"]
+#: The index of stored ids is kept in so many parts by a hash of the id; a batch reads the parts it needs.
+ID_PARTS = 64
 
 
 def first_seen(batch: DataFrame) -> DataFrame:
@@ -35,14 +37,22 @@ def first_seen(batch: DataFrame) -> DataFrame:
     )
 
 
+def not_indexed(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``rows`` whose id isn't in the index of stored ids, with their ``id_part``."""
+    placed = rows.withColumn("id_part", F.pmod(F.xxhash64("transaction_id"), F.lit(ID_PARTS)).cast("int"))
+    parts = [r[0] for r in placed.select("id_part").distinct().collect()]
+    return placed.join(index.where(F.col("id_part").isin(parts)), ["transaction_id", "id_part"], "left_anti")
+
+
 def with_stored_history(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """History features of the ``rows`` that ``stored`` doesn't have yet.
 
     ``rows`` comes from ``first_seen``, and ``stored`` holds the transactions
     of earlier batches with their ``event_day``. A transaction's features
     count what has arrived by now, its own batch included, so without late
-    arrivals they equal the batch features. Repeats are recognised by id and
-    event day. Only the days of ``rows`` and the days before them are read.
+    arrivals they equal the batch features. Rows that a batch stored before it
+    failed are recognised by id and event day. Only the days of ``rows`` and
+    the days before them are read.
     """
     days = {r[0] for r in rows.select("event_day").distinct().collect()}
     before = {day - datetime.timedelta(days=1) for day in days if day > datetime.date.min}

@@ -27,7 +27,7 @@ from riskline.schemas import CALLS, PAYMENT, SCORED
 from riskline.sources.catalog import append_rows, ensure_table, has_commit_log, read_committed_table, table_location
 from riskline.sources.messages import decode_payments, decode_transactions
 from riskline.sources.topics import Topic, read_topic_stream
-from riskline.streaming.history import first_seen, with_stored_history
+from riskline.streaming.history import first_seen, not_indexed, with_stored_history
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -315,24 +315,31 @@ def history_scoring_stream(
     """Stream per-user history features, and optionally scores, into a table kept by event day.
 
     Every transaction with an id, a user and a time comes out once, in the
-    micro-batch it arrives in and however late that is. The table itself holds
-    the history, and rows it already has are not written again, so a batch
-    that is repeated after a failure only adds what is missing.
+    micro-batch it arrives in and however late that is, also if its id is sent
+    again with another time. The table itself holds the history, and rows it
+    already has are not written again, so a batch that is repeated after a
+    failure only adds what is missing. The ids it has are also kept by hash in
+    a second table, ``<name>_ids``, which follows after each batch.
     """
     schema = "transaction_id string, user_id string, timestamp long, amount double, tx_per_user_last_1h long, avg_amount_last_24h double"
     if score:
         schema += ", ai_risk_score double, ml_is_anomaly boolean"
     table = T.StructType.fromDDL(schema + ", event_day date")
     ensure_table(spark, sink.name, table, sink.location, sink.provider, partitioned_by="event_day")
+    ids = f"{sink.name}_ids"
+    ids_location = f"{sink.location.rstrip('/')}-ids" if sink.location else None
+    index = T.StructType.fromDDL("transaction_id string, id_part int")
+    ensure_table(spark, ids, index, ids_location, sink.provider, partitioned_by="id_part")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = first_seen(batch).persist()
+        rows = not_indexed(first_seen(batch), read_committed_table(session, ids)).persist()
         try:
             out = with_stored_history(rows, read_committed_table(session, sink.name))
             if score:
                 out = with_history_scores(session, out, bundle)
             out.select(*table.names).write.mode("append").insertInto(sink.name)
+            rows.select(*index.names).repartition("id_part").write.mode("append").insertInto(ids)
         finally:
             rows.unpersist()
 

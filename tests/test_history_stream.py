@@ -48,7 +48,8 @@ def test_late_and_repeated_messages(spark):
     batches = [
         [("a", "u", 10.0, 1), ("b", "u", 20.0, 1.5), ("x", "v", 5.0, 1)],
         [("c", "u", 60.0, 25), ("b", "u", 20.0, 1.5), ("d", "u", 1.0, 400)],
-        [("e", "u", 40.0, 1.75), ("f", "u", 7.0, 26)],
+        # "a" comes again with another day.
+        [("e", "u", 40.0, 1.75), ("f", "u", 7.0, 26), ("a", "u", 10.0, 300)],
     ]
     live = run_folder(spark, "made-up-topic")
     sink = streams.fresh_sink(spark, "history_late")
