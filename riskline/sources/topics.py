@@ -98,9 +98,9 @@ def read_topic(spark: SparkSession, src: Topic) -> DataFrame:
 def publish(messages: DataFrame, target: Topic, acks: str = "1", retries: int = 3) -> None:
     """Write ``value`` rows as keyless messages to a Kafka topic or a folder.
 
-    Kafka sends use ``acks`` and ``retries``; a failed send fails its task and
-    Spark retries it, so send errors are reported without stopping the job
-    unless they persist. Publishing twice publishes twice.
+    Kafka sends use ``acks`` and ``retries``; a send that keeps failing stops
+    the job. ``delivery.mirror_topic`` reports failures and goes on instead.
+    Publishing twice publishes twice.
     """
     if target.kafka_servers:
         (
