@@ -102,6 +102,28 @@ def sequence_runs(decoded: DataFrame, offsets_per_bucket: int = 1 << 20) -> Data
     )
 
 
+def lost_offsets(messages: DataFrame, offsets_per_bucket: int = 1 << 20) -> DataFrame:
+    """Unbroken ranges of offsets missing between a topic partition's first and last message.
+
+    With the publish times of the messages around each range. A partition can
+    hold most of the topic, so the message before is sought inside buckets of
+    offsets, and for a bucket's first message in a small table of last ones.
+    Repeated messages leave no gap.
+    """
+    here = F.struct("msg_offset", "published_at")
+    rows = messages.select("msg_partition", "msg_offset", "published_at", F.floor(F.col("msg_offset") / offsets_per_bucket).alias("_b"))
+    inside = rows.withColumn("_before", F.lag(here).over(Window.partitionBy("msg_partition", "_b").orderBy("msg_offset")))
+    last = rows.groupBy("msg_partition", "_b").agg(F.max(here).alias("_last"))
+    last = last.select("msg_partition", "_b", F.lag("_last").over(Window.partitionBy("msg_partition").orderBy("_b")).alias("_last"))
+    both = inside.join(last, ["msg_partition", "_b"]).withColumn("_before", F.coalesce("_before", "_last"))
+    before = F.col("_before.msg_offset")
+    return both.where(F.col("msg_offset") - before > 1).select(
+        "msg_partition", (before + 1).alias("first_lost"), (F.col("msg_offset") - 1).alias("last_lost"),
+        (F.col("msg_offset") - before - 1).alias("lost_messages"),
+        F.col("_before.published_at").alias("published_before"), F.col("published_at").alias("published_after"),
+    )
+
+
 def payment_daily_totals(payments: DataFrame) -> DataFrame:
     """Per (UTC day, category, currency): payments, failures, amount summed in cents."""
     rows = payments.where(F.col("timestamp").isNotNull())

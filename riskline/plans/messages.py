@@ -137,3 +137,8 @@ def publish_txn_messages(spark: SparkSession, root: str, target: Topic | None =
 def watermark_drop_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Messages a stream would drop as late under watermark delays from 1 minute to 7 days."""
     return ops.watermark_drops(_txns(spark, root, keep=("msg_offset", "msg_partition", "published_at")))
+
+
+def lost_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of messages that a stream skipped, per partition of the archived payment topic."""
+    return ops.lost_offsets(read_table(spark, root, "pay_archive"))

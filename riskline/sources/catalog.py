@@ -104,9 +104,17 @@ def compact_table(spark: SparkSession, name: str, file_bytes: int = 256 << 20) -
     rows = read_committed_table(spark, name)
     files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
     size = files.agg(F.sum("file_size")).first()[0] or 0
-    old = table_location(spark, name)
-    new = f"{old.rstrip('/').split('-compacted-')[0]}-compacted-{uuid.uuid4().hex}"
-    rows.coalesce(max(1, math.ceil(size / file_bytes))).write.parquet(new)
+    return rewrite_table(rows.coalesce(max(1, math.ceil(size / file_bytes))), name)
+
+
+def rewrite_table(rows: DataFrame, name: str) -> int:
+    """Put ``rows``, one for each row of an unpartitioned table, in its place; returns the number of files.
+
+    See ``compact_table`` for what readers and streams see of it.
+    """
+    spark = rows.sparkSession
+    new = f"{table_location(spark, name).rstrip('/').split('-compacted-')[0]}-compacted-{uuid.uuid4().hex}"
+    rows.write.parquet(new)
     copied = spark.read.schema(rows.schema).parquet(new)
     if copied.count() != read_committed_table(spark, name).count():
         raise RuntimeError(f"{name} changed while it was copied; stop the streams that write to it and try again")

@@ -17,7 +17,8 @@ from riskline.streaming.jobs import Sink, scoring_stream
 
 
 def message(offset, txn, amount=10.0, raw=None):
-    # Made-up transactions.
+    # Made-up transactions; the topic writes NaN as a string.
+    amount = "NaN" if amount != amount else amount
     value = raw if raw is not None else json.dumps({"transaction_id": txn, "user_id": "u", "amount": amount, "timestamp": 1709300000000 + offset}).encode()
     return (offset, 0, None, value)
 
