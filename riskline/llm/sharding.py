@@ -65,4 +65,4 @@ def place(rows: DataFrame, key: str, shards: Sequence[str], slots: int = 65_537)
         F.xxhash64(*[f"`{c}`" for c in others]) if others else F.lit(0)
     )
     placed = plain.withColumn("slot", F.pmod(spread, F.lit(slots)).cast("int"))
-    return placed.join(F.broadcast(table), "slot").select(*plain.columns, "slot", "shard")
+    return placed.join(F.broadcast(table), "slot").select(*[f"`{c}`" for c in plain.columns], "slot", "shard")

@@ -40,3 +40,10 @@ def test_rows_go_where_the_table_says(spark):
             assert row.slot == (digest - (digest >> 63 << 64)) % 5003
     assert len({r.shard for r in placed if r.doc_id is None}) == 10
     assert place(frame.where("false"), "doc_id", NAMES, 5003).count() == 0
+
+
+def test_columns_with_dots_come_through(spark):
+    rows = spark.createDataFrame([(1, "x"), (None, "y")], ["a.id", "b.c"])
+    placed = place(rows, "a.id", ["s1", "s2"])
+    assert placed.columns == ["a.id", "b.c", "slot", "shard"]
+    assert {tuple(r)[:2] for r in placed.collect()} == {(1, "x"), (None, "y")}
