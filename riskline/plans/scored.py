@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.operators import metrics, reports
+from riskline.operators.cases import flagged_cases
 from riskline.sources.tables import read_table
 
 
@@ -222,6 +223,31 @@ FROM scored_txns WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING
 """
 
 
+def flagged_user_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's flagged transactions as cases, parted by more than 24 hours without one."""
+    return flagged_cases(_scored(spark, root))
+
+
+FLAGGED_USER_CASES_SQL = """
+WITH flagged AS (
+  SELECT user_id, transaction_id, timestamp, CASE WHEN NOT isnan(ai_risk_score) THEN ai_risk_score END AS score,
+         CASE WHEN NOT isnan(amount) THEN amount END AS amount
+  FROM scored_txns WHERE ml_is_anomaly AND user_id IS NOT NULL AND timestamp IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) <= 86400000 THEN 0 ELSE 1 END AS opens
+  FROM flagged),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY timestamp) AS number FROM marked),
+transactions AS (
+  SELECT user_id, number, min(timestamp) AS first, max(timestamp) AS last, max(score) AS score,
+         CASE WHEN transaction_id IS NULL THEN count(*) ELSE 1 END AS n,
+         CASE WHEN transaction_id IS NULL THEN sum(amount) ELSE max(amount) END AS amount
+  FROM numbered GROUP BY user_id, number, transaction_id)
+SELECT user_id, min(first) AS case_start, max(last) AS case_end, sum(n) AS transactions, max(score) AS max_score,
+       sum(amount) AS amount_total
+FROM transactions GROUP BY user_id, number
+"""
+
+
 def read_committed_scores(spark: SparkSession, root: str) -> DataFrame:
     """Committed rows of the scored table, all seven columns unchanged."""
     from riskline.sources.catalog import read_committed
