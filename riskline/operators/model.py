@@ -149,9 +149,13 @@ def forest_probability(forest: Forest, z: np.ndarray) -> np.ndarray:
     Leaves without a stored fraction are left out of the mean; a row whose
     leaves all lack one gets NaN.
     """
-    idx, _ = walk(forest, z)
-    tree = np.broadcast_to(np.arange(forest.trees), idx.shape)
-    values = forest.value[tree, idx]
+    return mean_leaf_value(forest, walk(forest, z)[0])
+
+
+def mean_leaf_value(forest: Forest, leaf: np.ndarray) -> np.ndarray:
+    """Mean over trees of the value stored at the reached leaves [rows, trees]."""
+    tree = np.broadcast_to(np.arange(forest.trees), leaf.shape)
+    values = forest.value[tree, leaf]
     known = ~np.isnan(values)
     counts = known.sum(axis=1)
     sums = np.where(known, values, 0.0).sum(axis=1)

@@ -9,6 +9,7 @@ from riskline.config import DEFAULT_MODEL_NAME, FEATURES
 from riskline.functions.calendar import day_of_week, has_date, hour_of_day
 from riskline.functions.features import with_derived_features
 from riskline.functions.risk import flag, is_missing
+from riskline.operators.explain import explained_scores
 from riskline.operators.history import user_history
 from riskline.operators.lookback import highest_before
 from riskline.operators.messages import keep_first
@@ -68,6 +69,22 @@ def txn_scoring_with_history_batch(spark: SparkSession, root: str, model_name: s
     ).withColumn("ml_is_anomaly", flag(F.col("ai_risk_score")))
 
 
+def explain_risk_scores(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
+    """What each feature added to the risk score of every transaction that the latest bundle can score.
+
+    Without a complete bundle there is nothing to explain, and no row.
+    """
+    bundle = latest_bundle(spark, root, model_name)
+    parts = [f"{name}_part" for name in ["base", *FEATURES, "isolation"]]
+    if not bundle.complete:
+        columns = ["transaction_id string", "risk_score double", *[f"{part} double" for part in parts]]
+        return spark.createDataFrame([], ", ".join(columns))
+    rows = live_features(spark, root)
+    for f in FEATURES:
+        rows = rows.where(~is_missing(F.col(f).cast("double")))
+    return explained_scores(spark, rows.select("transaction_id", *FEATURES), bundle).select("transaction_id", "risk_score", *parts)
+
+
 def feature_drift_report(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Live feature means and spreads against the latest bundle's training scaler."""
     bundle = latest_bundle(spark, root, model_name)
