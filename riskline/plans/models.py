@@ -66,6 +66,12 @@ def prepare(spark: SparkSession, labelled: DataFrame, run_dir: str, run_id: str,
     split = spread_partitions(spark.read.parquet(split_path))
     train = model_features(usable_rows(split.where(F.col("split") == "train")))
     held_out = split.where(F.col("split") == "test")
+    scaled, scaler = scale_and_weight(train, run_id)
+    return Prepared(run_id, run_dir, scaled, model_features(usable_rows(held_out)), held_out.where(~is_usable()), scaler)
+
+
+def scale_and_weight(train: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """``train`` with scaled features ``z0..z7`` and a ``weight`` that balances the labels, and the scaler fitted on it."""
     scaler = fit_scaler(train).select(F.lit(run_id).alias("run_id"), "position", "feature", "mean", "scale")
     stats = {r["position"]: (r["mean"], r["scale"]) for r in scaler.collect()}
     scaled = train.select(
@@ -75,9 +81,7 @@ def prepare(spark: SparkSession, labelled: DataFrame, run_dir: str, run_id: str,
     weight = F.lit(None).cast("double")
     for row in balanced_weights(train, "is_fraud").collect():
         weight = F.when(F.col("is_fraud") == row["is_fraud"], row["weight"]).otherwise(weight)
-    return Prepared(
-        run_id, run_dir, scaled.withColumn("weight", weight), model_features(usable_rows(held_out)), held_out.where(~is_usable()), scaler
-    )
+    return scaled.withColumn("weight", weight), scaler
 
 
 def _fit_one(spark: SparkSession, root: str, bundle_root: str | None, forest: str) -> DataFrame:
@@ -190,9 +194,11 @@ def trained_forest_report(spark: SparkSession, root: str, model_name: str = DEFA
     return spark.read.parquet(f"{registry.run_path(bundle_root, newest.first()['run_id'])}/report")
 
 
-def labelled_traffic(transactions: DataFrame) -> DataFrame:
+def labelled_traffic(transactions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training rows from decoded transactions: one per transaction, with its user's real history.
 
+    The columns named in ``keep`` come along.
+
     History counts all transactions; only then are rows without a label or
     with a missing or NaN feature left out.
     """
@@ -200,6 +206,7 @@ def labelled_traffic(transactions: DataFrame) -> DataFrame:
     rows = user_history(transactions).select(
         F.xxhash64("transaction_id").alias("row_id"), "amount", hour_of_day(ts).alias("hour"), day_of_week(ts).alias("day_of_week"),
         F.col("tx_per_user_last_1h").cast("int").alias("tx_per_user_last_1h"), "avg_amount_last_24h", F.col("is_fraud").cast("int").alias("is_fraud"),
+        *keep,
     )
     return usable_rows(rows).where(F.col("is_fraud").isNotNull() & ~F.isnan("amount") & ~F.isnan("avg_amount_last_24h"))
 
