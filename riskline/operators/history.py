@@ -6,15 +6,14 @@ For a transaction of user u at time t:
 * ``avg_amount_last_24h``: mean clean amount of u's rows with time in
   [t - 24 h, t - 1 ms]; the row's own amount when there are none.
 
-A window partitioned by user would put a heavy user's whole history in one
-task. Instead both features are differences of running totals per user,
-N(<= x) and S(<= x), evaluated at the row's own time and at two lower-bound
-query points (t - 1 h and t - 24 h - 1 ms). Running totals are split by
-(user, time bucket): inside a bucket they are a range window over a few
-minutes of one user's rows; across buckets they are offsets from a small
-table of bucket totals. One more grouped step brings each row's three
-points back together. Amounts are summed as decimals, so the differences
-are exact.
+Every transaction adds to its user's totals at its own time and is taken off
+again when it leaves the window, an hour or a day later. So both features are
+running totals at the transaction's own time, and its row is shuffled once. A
+running total partitioned by user would put a heavy user's whole history in
+one task. Instead it is split by (user, time bucket): inside a bucket it runs
+over a few minutes of one user's rows; what earlier buckets left comes from a
+table of bucket totals, which has no more than three short rows for each
+transaction. Amounts are summed as decimals, so taking them off leaves no trace.
 """
 
 from __future__ import annotations
@@ -41,82 +40,49 @@ def user_history(
     avg_window_ms: int = DAY_MS,
     key: str = "user_id",
     ts: str = "timestamp",
-    row_id: str = "transaction_id",
 ) -> DataFrame:
     """Add ``tx_per_user_last_1h`` (bigint) and ``avg_amount_last_24h`` (double).
 
-    ``txns`` has one row per ``row_id`` and non-null ``key`` and ``ts``.
+    ``txns`` has non-null ``key`` and ``ts``. Repeated rows count as often as
+    they come.
     """
-    clean = ~is_missing(F.col("amount"))
-    amount_dec = F.when(clean, F.col("amount").try_cast(AMOUNT_DECIMAL))
-    payload = F.struct(*[F.col(c) for c in txns.columns])
     t = F.col(ts)
-    zero_dec = F.lit(0).cast(AMOUNT_DECIMAL)
-    no_row = F.lit(None).cast(payload_type(txns))
+    amount = F.when(~is_missing(F.col("amount")), F.col("amount").try_cast(AMOUNT_DECIMAL))
+    one = F.when(amount.isNotNull(), 1).otherwise(0)
+    summed = F.coalesce(amount, F.lit(0).cast(AMOUNT_DECIMAL))
+    nothing = F.lit(0).cast(AMOUNT_DECIMAL)
 
-    def event(role: int, at, n, c, s, row):
+    def change(at, rows, amounts, total, row=F.lit(None).cast(txns.schema.simpleString())):
         return F.struct(
-            F.lit(role).alias("_role"), at.alias("_t"), n.cast("long").alias("_n"), c.cast("long").alias("_c"),
-            s.alias("_s"), row.alias("_row"),
+            at.alias("_t"), F.lit(rows).cast("long").alias("_n"), amounts.cast("long").alias("_c"), total.cast(AMOUNT_DECIMAL).alias("_s"),
+            row.alias("_row"),
         )
 
-    # Each transaction gives three events in one pass: itself (weights 1,
-    # clean 0/1, amount) and two weightless query points at the lower bounds.
-    events = txns.select(
-        F.col(key).alias("_k"),
-        F.col(row_id).alias("_id"),
-        F.explode(F.array(
-            event(0, t, F.lit(1), F.when(amount_dec.isNotNull(), 1).otherwise(0), F.coalesce(amount_dec, zero_dec), payload),
-            event(1, t - F.lit(count_window_ms), F.lit(0), F.lit(0), zero_dec, no_row),
-            event(2, t - F.lit(avg_window_ms + 1), F.lit(0), F.lit(0), zero_dec, no_row),
-        )).alias("_e"),
-    ).select("_k", "_id", "_e.*").withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_ms)))
-
-    # Running totals inside each (user, bucket): all rows up to this time, and
-    # (for a transaction's own time) strictly before it.
-    upto = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    local = events.select(
-        "_k", "_b", "_id", "_role", "_t", "_row",
-        F.sum("_n").over(upto).alias("_n_le"),
-        F.sum("_c").over(upto).alias("_c_le"),
-        F.sum("_s").over(upto).alias("_s_le"),
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_c_lt"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_lt"),
-    )
-
-    # Bucket totals are the running totals at each bucket's last time; the
-    # output above is already partitioned by (user, bucket), so this grouping
-    # needs no new shuffle. Their running sum over buckets is each bucket's offset.
-    totals = local.groupBy("_k", "_b").agg(
-        F.max_by("_n_le", "_t").alias("_tn"), F.max_by("_c_le", "_t").alias("_tc"), F.max_by("_s_le", "_t").alias("_ts")
+    changes = txns.select(F.col(key).alias("_k"), F.inline(F.array(
+        change(t, 1, one, summed, F.struct(*[F.col(f"`{c}`") for c in txns.columns])),
+        change(t + count_window_ms, -1, F.lit(0), nothing),
+        change(t + avg_window_ms, 0, -one, -summed),
+    ))).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_ms)))
+
+    # The hour's rows include those of the same time, the day's amounts are strictly earlier:
+    # an amount that is a day old comes off just after that time.
+    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
+    up_to, before = (in_bucket.rangeBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    inside = changes.select(
+        "_k", "_b", "_row", F.sum("_n").over(up_to).alias("_n"), F.sum("_c").over(before).alias("_c"), F.sum("_s").over(before).alias("_s")
+    ).where(F.col("_row").isNotNull())
+
+    # Only buckets with transactions of their own need to know what earlier ones left.
+    totals = changes.groupBy("_k", "_b").agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_c", "_s")], F.max(F.col("_row").isNotNull()).alias("_own")
     )
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_k", "_b",
-        F.coalesce(F.sum("_tn").over(earlier), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_tc").over(earlier), F.lit(0)).alias("_oc"),
-        F.coalesce(F.sum("_ts").over(earlier), F.lit(0)).alias("_os"),
-    )
-    points = local.join(offsets, ["_k", "_b"])
-    n_le = F.col("_on") + F.col("_n_le")
-    c_le, s_le = F.col("_oc") + F.col("_c_le"), F.col("_os") + F.col("_s_le")
-    c_lt, s_lt = F.col("_oc") + F.col("_c_lt"), F.col("_os") + F.col("_s_lt")
-    role = F.col("_role")
-    per_row = points.groupBy("_id").agg(
-        F.max(F.when(role == 0, F.col("_row"))).alias("_row"),
-        (F.sum(F.when(role == 0, n_le)) - F.sum(F.when(role == 1, n_le))).alias("tx_per_user_last_1h"),
-        (F.sum(F.when(role == 0, c_lt)) - F.sum(F.when(role == 2, c_le))).alias("_hist_c"),
-        (F.sum(F.when(role == 0, s_lt)) - F.sum(F.when(role == 2, s_le))).alias("_hist_s"),
-    )
-    avg = F.when(F.col("_hist_c") > 0, F.col("_hist_s").cast("double") / F.col("_hist_c")).otherwise(F.col("_row.amount"))
-    return per_row.select(
-        *[F.col("_row." + c).alias(c) for c in txns.columns],
-        F.col("tx_per_user_last_1h").cast("bigint").alias("tx_per_user_last_1h"),
-        avg.alias("avg_amount_last_24h"),
-    )
+    left = totals.select("_k", "_b", "_own", *[F.sum(c).over(earlier).alias(f"{c}_left") for c in ("_n", "_c", "_s")]).where("_own")
 
+    def total(name):
+        return F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"{name}_left"), F.lit(0))
 
-def payload_type(df: DataFrame) -> str:
-    """DDL of a struct holding every column of ``df``."""
-    return df.schema.simpleString()
+    average = F.when(total("_c") > 0, total("_s").cast("double") / total("_c")).otherwise(F.col("_row.amount"))
+    return inside.join(left, ["_k", "_b"]).select(
+        "_row.*", total("_n").cast("bigint").alias("tx_per_user_last_1h"), average.alias("avg_amount_last_24h")
+    )
