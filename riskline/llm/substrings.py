@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskline.llm.hashing import BASES, difference_cover, split_words, window_hashes, word_hashes
+from riskline.session import materialize
 
 NO_ID = np.iinfo(np.int64).max
 _MESSAGE = "bucket int, block int, hashes binary, checks binary, ids binary"
@@ -30,8 +31,8 @@ _REPLY = "block int, hashes binary"
 class _Block:
     """The documents of one block in order of id, with the word hashes of all of them in one row."""
 
-    def __init__(self, table: pa.Table, id_col: str, text: str):
-        ids = table.column(id_col).combine_chunks().cast(pa.int64()).fill_null(NO_ID).to_numpy()
+    def __init__(self, table: pa.Table, text: str):
+        ids = table.column("order").combine_chunks().cast(pa.int64()).fill_null(NO_ID).to_numpy()
         self.table = table.take(np.argsort(ids, kind="stable"))
         self.ids = np.sort(ids, kind="stable")
         texts = self.table.column(text).combine_chunks()
@@ -94,7 +95,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     words stays) and with ``n_words`` and ``n_removed``, which replace columns
     of those names. A null text stays null and has no words. Documents
     without an id count as later than all others and, like rows with equal
-    ids, not as smaller than each other.
+    ids, not as smaller than each other. Ids may be of any type that has an
+    order; texts are ordered by their UTF-8 bytes.
 
     ``block_chars`` bounds the text that one task holds at a time, beyond its
     longest document. The number of messages is at most the square of the
@@ -102,12 +104,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     blocks as large as the workers' memory allows.
     """
     plain = docs.drop("n_words", "n_removed")
-    kinds = {f.name: f.dataType for f in plain.schema}
-    size, rows = docs.agg(F.sum(F.length(text)), F.count("*")).first()
-    n_blocks = max(1, math.ceil(max(size or 0, 100 * rows) / block_chars))
-    # Rows without an id are spread by their text, as they have no other key.
-    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)).otherwise(F.xxhash64(F.col(text)))
-    blocks = plain.withColumn("__block", F.pmod(key, F.lit(n_blocks)).cast("int"))
+    # Numbered names, so that no column can clash with those used here.
+    rows = plain.toDF(*[f"c{i}" for i in range(len(plain.columns))])
+    id_col, text = (f"c{plain.columns.index(name)}" for name in (id_col, text))
+    kinds = {f.name: f.dataType for f in rows.schema}
+    sizes = rows.groupBy(id_col).agg(F.sum(F.length(text)).alias("size"), F.count("*").alias("copies"))
+    size, n_rows, copies = sizes.agg(F.sum("size"), F.sum("copies"), F.max("copies")).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil(max(size or 0, 100 * (n_rows or 0)) / block_chars))
+
+    if isinstance(kinds[id_col], T.IntegralType):
+        rows = rows.withColumn("order", F.col(id_col).cast("long"))
+    else:
+        rows = rows.join(_places(rows.select(id_col)), id_col, "left").select(*kinds, "order")
+    key = F.col(id_col)
+    if (copies or 0) > 1:
+        # Rows that share an id, or have none, are spread by a number of their own. It is
+        # written down, as rows could be numbered otherwise when a lost task is repeated.
+        rows, key = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "documents"), F.col("row")
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")).drop("row")
 
     def messages(number: int, hashes: np.ndarray, *more: np.ndarray) -> list[tuple]:
         bucket = (hashes >> np.uint64(32)) % np.uint64(n_blocks)
@@ -120,9 +135,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
         ]
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        block = _Block(table, id_col, text)
+        block = _Block(table, text)
         _, hashes, _ = _anchors(block, window)
-        rows = messages(table["__block"][0].as_py(), np.unique(hashes))
+        rows = messages(table["block"][0].as_py(), np.unique(hashes))
         # Within a bucket, 32 bits tell anchors apart well enough to choose candidates.
         return _batch([(b, n, np.frombuffer(h, "<u8").astype("<u4").tobytes(), None, None) for b, n, h, *_ in rows], _MESSAGE)
 
@@ -133,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
         return _answers(table, hashes | bucket << np.uint64(32), counts[value] > 1, bounds)
 
     def send_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(table, id_col, text)
+        block = _Block(table, text)
         at, hashes, length = _anchors(block, window)
         n = max(0, len(block.doc) - window + 1)
         # An anchor counts if another block has it too, or another document of this one.
@@ -152,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
         order, new = _distinct(a, b)
         first = np.sort(order[new])  # in order of id, which packs well
         ids = block.ids[block.doc[starts[first]]]
-        return _batch(messages(table["__block"][0].as_py(), a[first], b[first], ids), _MESSAGE)
+        return _batch(messages(table["block"][0].as_py(), a[first], b[first], ids), _MESSAGE)
 
     def seen_earlier(table: pa.Table) -> pa.Table:
         a, bounds = _numbers(table["hashes"], "<u8")
@@ -168,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     result = result.add("n_words", "long").add("n_removed", "long")
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(table, id_col, text)
+        block = _Block(table, text)
         starts = np.flatnonzero(block.inside(window))
         a = window_hashes(block.hash_a, window, BASES[0])[starts]
         b = window_hashes(block.hash_b, window, BASES[1])[starts]
@@ -187,15 +202,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
         for i in np.flatnonzero(n_removed):
             mask = removed[block.starts[i] : block.starts[i] + block.n_words[i]]
             texts[i] = keep_words(texts[i], mask)
-        out = block.table.drop_columns(["__block"])
+        out = block.table.drop_columns(["block", "order"])
         out = out.set_column(out.column_names.index(text), text, pa.array(texts, out.schema.field(text).type))
         return out.append_column("n_words", pa.array(block.n_words, pa.int64())).append_column("n_removed", pa.array(n_removed))
 
-    by_block = blocks.groupBy("__block")
+    by_block = blocks.groupBy("block")
     shared = by_block.applyInArrow(send_anchors, _MESSAGE).groupBy("bucket").applyInArrow(shared_anchors, _REPLY)
     windows = by_block.cogroup(shared.groupBy("block")).applyInArrow(send_windows, _MESSAGE)
     earlier = windows.groupBy("bucket").applyInArrow(seen_earlier, _REPLY)
-    return by_block.cogroup(earlier.groupBy("block")).applyInArrow(cut, result)
+    return by_block.cogroup(earlier.groupBy("block")).applyInArrow(cut, result).toDF(*plain.columns, "n_words", "n_removed")
+
+
+def _places(ids: DataFrame) -> DataFrame:
+    """Each distinct id with a number, its ``order``, that is larger for larger ids."""
+    (name,) = ids.columns
+    in_order = ids.dropna().distinct().repartitionByRange(name).sortWithinPartitions(name)
+    return materialize(in_order.withColumn("order", F.monotonically_increasing_id()), "places")
 
 
 def keep_words(text: str, removed: np.ndarray) -> str:
